@@ -29,9 +29,10 @@ def nonempty_subsets(items: Column) -> Column:
     Subsets are generated by bit masks 1..2^n-1, so the array must stay short:
     transactions here hold one item per attribute.
     """
+    n_masks = F.pow(F.lit(2), F.size(items)).cast("int") - 1
     return F.transform(
-        F.sequence(F.lit(1), F.shiftleft(F.lit(1), F.size(items)) - 1),
-        lambda m: F.filter(items, lambda x, i: F.shiftright(m, i).bitwiseAND(F.lit(1)) == 1),
+        F.sequence(F.lit(1), n_masks),
+        lambda m: F.filter(items, lambda x, i: F.pmod(F.floor(m / F.pow(F.lit(2), i)), F.lit(2)) == 1),
     )
 
 
