@@ -306,3 +306,97 @@ def distinct_customers_approx(spark: SparkSession, data_dir: str, rsd: float = 0
     return (raw.groupBy(month_start(F.col("transaction_date")).alias("month_start"))
             .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"),
                  F.count(F.lit(1)).alias("rows")))
+
+
+# ---------------------------------------------------------------- embedding and profiles
+
+PERPLEXITIES = tuple(range(5, 55, 5))
+
+
+def _embedding(spark: SparkSession, data_dir: str, perplexities, seed: int = 0):
+    from quarry.operators import tsne
+    points = complete_points(rfm_scaled_features(spark, data_dir)).cache()
+    step, cells = tsne.landmark_cells(points, FEATURES)
+    lm, res = tsne.embed_landmarks(cells, FEATURES, perplexities, seed)
+    return points, step, lm, res
+
+
+def rfm_tsne_embed(spark: SparkSession, data_dir: str, perplexity: float = 50.0, seed: int = 0) -> DataFrame:
+    """2-D t-SNE position of every customer (via weighted landmarks)."""
+    from quarry.operators import tsne
+    points, step, lm, res = _embedding(spark, data_dir, [perplexity], seed)
+    r = res[0]
+    placed = tsne.place_points(points, "customer_id", FEATURES, step, lm, r["x"], r["y"])
+    return placed.withColumn("perplexity", F.lit(float(r["perplexity"]))).withColumn("kl", F.lit(float(r["kl"])))
+
+
+def rfm_tsne_perplexity_sweep(spark: SparkSession, data_dir: str, perplexities=PERPLEXITIES,
+                              seed: int = 0) -> DataFrame:
+    """KL divergence per perplexity (5..50); the least is marked chosen."""
+    _, _, lm, res = _embedding(spark, data_dir, perplexities, seed)
+    best = min(res, key=lambda r: (r["kl"], r["perplexity"]))["perplexity"]
+    rows = [(float(r["perplexity"]), float(r["kl"]), r["perplexity"] == best, len(lm)) for r in res]
+    return spark.createDataFrame(rows, "perplexity double, kl double, chosen boolean, n_landmarks int")
+
+
+def cluster_score_profile(clusters: DataFrame, segments: DataFrame) -> DataFrame:
+    """Row percentages of each cluster against each RFM score (full grid)."""
+    joined = clusters.join(segments, "customer_id")
+    combos = joined.groupBy("cluster", "r_score", "f_score", "m_score").agg(F.count(F.lit(1)).alias("n")).cache()
+    clusters_seen = sorted(r[0] for r in combos.select("cluster").distinct().collect())
+    parts = []
+    for label, _, short in METRICS:
+        col = f"{short}_score"
+        scores = sorted(r[0] for r in combos.select(col).distinct().collect())
+        cnt = combos.groupBy("cluster", F.col(col).alias("score")).agg(F.sum("n").alias("n"))
+        grid = (combos.sparkSession.createDataFrame([(c,) for c in clusters_seen], "cluster int")
+                .select("cluster", F.explode(F.array(*[F.lit(s) for s in scores])).alias("score")))
+        parts.append(grid.join(cnt, ["cluster", "score"], "left").fillna(0, ["n"])
+                     .select(F.lit(label).alias("metric"), "cluster", "score", F.col("n").cast("long")))
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    from pyspark.sql import Window
+    return out.withColumn("pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("metric", "cluster")))
+
+
+def embedding_clusters(placed: DataFrame, k: int = 4, trials: int = 10, seed: int = 20240101) -> DataFrame:
+    pts = placed.select("customer_id", "x", "y").cache()
+    models = km.fit_kmeans(pts, "customer_id", ["x", "y"], [k], trials, seed)
+    best = km.best_per_k(models)[k]
+    return km.assign_clusters(pts, "customer_id", ["x", "y"], best.centroids)
+
+
+def rfm_cluster_profile(spark: SparkSession, data_dir: str, k: int = 4, perplexity: float = 50.0) -> DataFrame:
+    """Cluster the customer embedding and profile clusters against RFM scores."""
+    placed = rfm_tsne_embed(spark, data_dir, perplexity)
+    clusters = embedding_clusters(placed, k)
+    metrics = rfm_metrics(spark, data_dir).cache()
+    return cluster_score_profile(clusters, score_customers(metrics, quintile_cuts(metrics)))
+
+
+def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4,
+                          perplexity: float | None = None) -> DataFrame:
+    """Whole job: clean transactions, RFM scores, scaled features, k sweep,
+    perplexity sweep and embedding, clusters and the profile table, each
+    written; returns the profile table."""
+    from quarry.operators import tsne
+    out = output_dir(spark, "customer_segmentation", out_dir)
+    clean_transactions(read_table(spark, data_dir, "grocery_runs")).write.mode("overwrite").parquet(f"{out}/transactions")
+    tx = spark.read.parquet(f"{out}/transactions")
+    rfm_from_transactions(tx).write.mode("overwrite").parquet(f"{out}/rfm_metrics")
+    metrics = spark.read.parquet(f"{out}/rfm_metrics")
+    segments_from_metrics(metrics).write.mode("overwrite").parquet(f"{out}/customer_scores")
+    scale_features(metrics).write.mode("overwrite").parquet(f"{out}/scaled_features")
+    points = complete_points(spark.read.parquet(f"{out}/scaled_features")).cache()
+    sweep_k(spark, points).write.mode("overwrite").parquet(f"{out}/cluster_sweep")
+    step, cells = tsne.landmark_cells(points, FEATURES)
+    perps = [perplexity] if perplexity else list(PERPLEXITIES)
+    lm, res = tsne.embed_landmarks(cells, FEATURES, perps)
+    spark.createDataFrame([(float(r["perplexity"]), float(r["kl"])) for r in res], "perplexity double, kl double") \
+        .write.mode("overwrite").parquet(f"{out}/perplexity_sweep")
+    best = min(res, key=lambda r: (r["kl"], r["perplexity"]))
+    tsne.place_points(points, "customer_id", FEATURES, step, lm, best["x"], best["y"]) \
+        .write.mode("overwrite").parquet(f"{out}/embedding")
+    embedding_clusters(spark.read.parquet(f"{out}/embedding"), k).write.mode("overwrite").parquet(f"{out}/clusters")
+    cluster_score_profile(spark.read.parquet(f"{out}/clusters"), spark.read.parquet(f"{out}/customer_scores")) \
+        .write.mode("overwrite").parquet(f"{out}/cluster_profile")
+    return spark.read.parquet(f"{out}/cluster_profile")
