@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import days_since, month_start
 from quarry.operators import kmeans as km
 from quarry.operators.cluster_quality import centre_measures, cluster_quality, silhouettes
-from quarry.operators.profile import describe_long
+from quarry.operators.quantiles import exact_percentiles
 from quarry.operators.sampling import sample_keys
 from quarry.session import output_dir
 from quarry.sources import read_table
@@ -68,11 +68,23 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quintile_cuts(metrics: DataFrame) -> DataFrame:
-    """Describe each metric over customers with exact 20/40/60/80% cuts."""
-    long = describe_long(metrics, FEATURES, QUINTILES, name_col="_m")
-    names = F.create_map(*[x for label, col, _ in METRICS for x in (F.lit(col), F.lit(label))])
-    return long.select(names[F.col("_m")].alias("metric"), "count", "mean", "std", "min",
-                       "p20", "p40", "p60", "p80", "max")
+    """Describe each metric over customers with exact 20/40/60/80% cuts.
+
+    Moments come from one aggregation; the cuts from a distributed exact
+    selection (``exact_percentiles``), so no task holds every customer's value.
+    """
+    spark = metrics.sparkSession
+    metrics = metrics.cache()
+    mom = metrics.agg(*[x for _, c, _ in METRICS for x in (
+        F.count(c).alias(f"{c}_n"), F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std"),
+        F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"))]).first()
+    rows = []
+    for label, c, _ in METRICS:
+        cuts = exact_percentiles(metrics, c, QUINTILES)
+        rows.append((label, mom[f"{c}_n"], mom[f"{c}_mean"], mom[f"{c}_std"], mom[f"{c}_min"], *cuts,
+                     mom[f"{c}_max"]))
+    return spark.createDataFrame(rows, "metric string, count bigint, mean double, std double, min double, "
+                                       "p20 double, p40 double, p60 double, p80 double, max double")
 
 
 def rfm_quintile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:

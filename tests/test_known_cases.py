@@ -132,3 +132,14 @@ def test_categorical_nb_table_a(spark):
     r = res.first()
     assert r["accuracy"] == pytest.approx(0.75) and r["auc"] == pytest.approx(0.75)
     assert r["rase"] == pytest.approx(0.433013, abs=1e-6)
+
+
+@pytest.mark.parametrize("kind", ["spread", "ties", "single", "four"])
+def test_exact_percentiles_match_numpy(spark, kind):
+    from quarry.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(3)
+    data = {"spread": rng.normal(size=20001), "ties": rng.integers(0, 5, size=20000).astype(float),
+            "single": np.array([3.0]), "four": np.array([1.0, 2.0, 4.0, 10.0])}[kind]
+    df = spark.createDataFrame(pd.DataFrame({"v": data}))
+    qs = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    assert exact_percentiles(df, "v", qs, accuracy=1000) == pytest.approx(list(np.quantile(data, qs)), abs=1e-12)
