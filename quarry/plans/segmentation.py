@@ -80,7 +80,7 @@ def quintile_cuts(metrics: DataFrame) -> DataFrame:
         F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"))]).first()
     rows = []
     for label, c, _ in METRICS:
-        cuts = exact_percentiles(metrics, c, QUINTILES)
+        cuts = exact_percentiles(metrics, c, QUINTILES, n=mom[f"{c}_n"])
         rows.append((label, mom[f"{c}_n"], mom[f"{c}_mean"], mom[f"{c}_std"], mom[f"{c}_min"], *cuts,
                      mom[f"{c}_max"]))
     return spark.createDataFrame(rows, "metric string, count bigint, mean double, std double, min double, "
