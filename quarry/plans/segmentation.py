@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import days_since, month_start
 from quarry.operators import kmeans as km
 from quarry.operators.cluster_quality import centre_measures, cluster_quality, silhouettes
-from quarry.operators.quantiles import exact_percentiles
+from quarry.operators.quantiles import exact_percentiles_many
 from quarry.operators.sampling import sample_keys
 from quarry.session import output_dir
 from quarry.sources import read_table
@@ -79,8 +79,9 @@ def quintile_cuts(metrics: DataFrame) -> DataFrame:
         F.count(c).alias(f"{c}_n"), F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std"),
         F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"))]).first()
     rows = []
+    all_cuts = exact_percentiles_many(metrics, FEATURES, QUINTILES, counts={c: mom[f"{c}_n"] for c in FEATURES})
     for label, c, _ in METRICS:
-        cuts = exact_percentiles(metrics, c, QUINTILES, n=mom[f"{c}_n"])
+        cuts = all_cuts[c]
         rows.append((label, mom[f"{c}_n"], mom[f"{c}_mean"], mom[f"{c}_std"], mom[f"{c}_min"], *cuts,
                      mom[f"{c}_max"]))
     return spark.createDataFrame(rows, "metric string, count bigint, mean double, std double, min double, "
