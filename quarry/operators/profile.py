@@ -56,16 +56,11 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def value_share(df: DataFrame, col: str, n_col: str = "n", share_col: str = "share") -> DataFrame:
-    """Frequency and share of each value (null included) of ``col``."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(n_col))
-    total = F.sum(n_col).over(_whole())
-    return counts.select(col, n_col, (F.col(n_col) / total).alias(share_col))
-
-
-def _whole():
-    # Window over the whole (small) grouped table: used only on per-level tables.
-    from pyspark.sql import Window
-    return Window.partitionBy()
+    """Frequency and share of each value (null included) of ``col``; the
+    total is one number computed first, so no window spans the table."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(n_col)).cache()
+    total = counts.agg(F.sum(n_col)).first()[0] or 0
+    return counts.select(col, n_col, (F.col(n_col) / F.lit(float(total)) if total else F.lit(None)).alias(share_col))
 
 
 def chi_square_by_predictor(df: DataFrame, predictors: Sequence[str], label: str,
