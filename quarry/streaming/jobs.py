@@ -21,7 +21,7 @@ from quarry.operators.relational import latest_per_key
 from quarry.plans.segmentation import ANCHOR, rfm_from_transactions
 from quarry.plans.theft import clean_location
 from quarry.session import output_dir
-from quarry.streaming.keyed import KeyedTable
+from quarry.streaming.keyed import DEFAULT_COMPACT_EVERY, KeyedTable
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -82,26 +82,38 @@ def _report_rows(batch: DataFrame) -> DataFrame:
                         "updated_on")
 
 
+def _signed_cells(reports: DataFrame, sign: int) -> DataFrame:
+    return reports.select("beat", month_start(F.col("occurred_at")).alias("month_start"),
+                          F.lit(sign).cast("long").alias("dn"),
+                          (F.col("arrest").cast("long") * sign).alias("da"))
+
+
+def _apply_cell_deltas(stored: DataFrame, added: DataFrame, retracted: DataFrame) -> DataFrame:
+    """New counts of the cells a batch touches: stored counts plus the added
+    versions minus the retracted ones.  Only the batch's rows and the touched
+    cells are read, whatever the size of the report table."""
+    keys = ["beat", "month_start"]
+    delta = (_signed_cells(added, 1).unionByName(_signed_cells(retracted, -1))
+             .groupBy(*keys).agg(F.sum("dn").alias("dn"), F.sum("da").alias("da")))
+    old = stored.join(delta.select(*keys), keys, "left_semi")
+    return (delta.join(old, keys, "left")
+            .select(*keys, (F.coalesce(F.col("n"), F.lit(0)) + F.col("dn")).alias("n"),
+                    (F.coalesce(F.col("arrests"), F.lit(0)) + F.col("da")).alias("arrests")))
+
+
 def theft_reports_upsert(spark: SparkSession, data_dir: str, target: str, max_files: int | None = None,
-                         with_beat_months: bool = False) -> None:
-    reports = KeyedTable(f"{target}/reports", ["report_id"], REPORT_SCHEMA)
-    cells = KeyedTable(f"{target}/beat_month", ["beat", "month_start"], CELL_SCHEMA)
+                         with_beat_months: bool = False, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    reports = KeyedTable(f"{target}/reports", ["report_id"], REPORT_SCHEMA, compact_every)
+    cells = KeyedTable(f"{target}/beat_month", ["beat", "month_start"], CELL_SCHEMA, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
         fresh = newer_rows(_report_rows(batch), reports, batch_id, "updated_on").cache()
         if with_beat_months:
-            old = reports.read(batch.sparkSession, before=batch_id).join(fresh.select("report_id"), "report_id")
-            touched = (fresh.select("beat", month_start(F.col("occurred_at")).alias("month_start"))
-                       .unionByName(old.select("beat", month_start(F.col("occurred_at")).alias("month_start")))
-                       .distinct())
+            # Versions that ``fresh`` supersedes leave their cells (retraction).
+            superseded = reports.read(spark_, before=batch_id).join(fresh.select("report_id"), "report_id", "left_semi")
+            cells.write(_apply_cell_deltas(cells.read(spark_, before=batch_id), fresh, superseded), batch_id)
         reports.write(fresh, batch_id)
-        if with_beat_months:
-            now = reports.read(batch.sparkSession, before=batch_id + 1) \
-                .withColumn("month_start", month_start(F.col("occurred_at")))
-            counts = (now.join(touched, ["beat", "month_start"], "left_semi")
-                      .groupBy("beat", "month_start")
-                      .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("arrest")).alias("arrests")))
-            cells.write(touched.join(counts, ["beat", "month_start"], "left").fillna(0, ["n", "arrests"]), batch_id)
         fresh.unpersist()
 
     run(table_stream(spark, data_dir, "theft_reports", max_files), handle, f"{target}/_checkpoint")
@@ -132,26 +144,45 @@ WEEK_SCHEMA = T.StructType([
 MONTH_SCHEMA = T.StructType([
     T.StructField("series_id", T.LongType()), T.StructField("month_start", T.DateType()),
     T.StructField("mean_value", T.DoubleType()), T.StructField("n_weeks", T.IntegerType()),
+    T.StructField("sum_value", T.LongType()),
 ])
 
 
+def _signed_weeks(weeks: DataFrame, sign: int) -> DataFrame:
+    return weeks.select("series_id", month_start(F.col("observation_date")).alias("month_start"),
+                        (F.col("value") * sign).alias("dv"),
+                        (F.col("value").isNotNull().cast("long") * sign).alias("dn"))
+
+
+def _apply_month_deltas(stored: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """New sums, counts and means of the months a batch touches: stored
+    totals plus added values minus replaced ones (null values count nowhere)."""
+    keys = ["series_id", "month_start"]
+    delta = (_signed_weeks(added, 1).unionByName(_signed_weeks(replaced, -1))
+             .groupBy(*keys).agg(F.sum("dv").alias("dv"), F.sum("dn").alias("dn")))
+    old = stored.join(delta.select(*keys), keys, "left_semi")
+    n = (F.coalesce(F.col("n_weeks").cast("long"), F.lit(0)) + F.col("dn")).cast("int")
+    total = F.coalesce(F.col("sum_value"), F.lit(0)) + F.coalesce(F.col("dv"), F.lit(0))
+    return (delta.join(old, keys, "left")
+            .select(*keys, n.alias("n_weeks"), total.alias("sum_value"))
+            .withColumn("mean_value", F.when(F.col("n_weeks") > 0, F.col("sum_value") / F.col("n_weeks"))))
+
+
 def claims_upsert(spark: SparkSession, data_dir: str, target: str, max_files: int | None = None,
-                  with_months: bool = False) -> None:
-    weeks = KeyedTable(f"{target}/weekly", ["series_id", "observation_date"], WEEK_SCHEMA)
-    months = KeyedTable(f"{target}/monthly_mean", ["series_id", "month_start"], MONTH_SCHEMA)
+                  with_months: bool = False, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    weeks = KeyedTable(f"{target}/weekly", ["series_id", "observation_date"], WEEK_SCHEMA, compact_every)
+    months = KeyedTable(f"{target}/monthly_mean", ["series_id", "month_start"], MONTH_SCHEMA, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
         rows = batch.select("series_id", "observation_date", "value", "released_on")
         fresh = newer_rows(rows, weeks, batch_id, "released_on").cache()
-        weeks.write(fresh, batch_id)
         if with_months:
-            touched = fresh.select("series_id", month_start(F.col("observation_date")).alias("month_start")).distinct()
-            now = weeks.read(batch.sparkSession, before=batch_id + 1) \
-                .withColumn("month_start", month_start(F.col("observation_date")))
-            agg = (now.join(touched, ["series_id", "month_start"], "left_semi")
-                   .groupBy("series_id", "month_start")
-                   .agg(F.avg("value").alias("mean_value"), F.count("value").cast("int").alias("n_weeks")))
-            months.write(touched.join(agg, ["series_id", "month_start"], "left").fillna(0, ["n_weeks"]), batch_id)
+            # Replaced releases take their values out of their months.
+            replaced = weeks.read(spark_, before=batch_id).join(
+                fresh.select("series_id", "observation_date"), ["series_id", "observation_date"], "left_semi")
+            months.write(_apply_month_deltas(months.read(spark_, before=batch_id), fresh, replaced), batch_id)
+        weeks.write(fresh, batch_id)
         fresh.unpersist()
 
     run(table_stream(spark, data_dir, "weekly_claims", max_files), handle, f"{target}/_checkpoint")
@@ -169,7 +200,7 @@ def claims_monthly_mean_stream(spark: SparkSession, data_dir: str, out_dir: str
     target = output_dir(spark, "claims_monthly_mean_stream", out_dir)
     claims_upsert(spark, data_dir, target, with_months=True)
     return KeyedTable(f"{target}/monthly_mean", ["series_id", "month_start"], MONTH_SCHEMA).read(spark) \
-        .where(F.col("n_weeks") > 0)
+        .where(F.col("n_weeks") > 0).select("series_id", "month_start", "mean_value", "n_weeks")
 
 
 # ---------------------------------------------------------------- grocery RFM
@@ -186,9 +217,11 @@ RFM_SCHEMA = T.StructType([
 ])
 
 
-def rfm_upsert(spark: SparkSession, data_dir: str, target: str, max_files: int | None = None) -> None:
-    tx = KeyedTable(f"{target}/transactions", ["transaction_id"], TX_SCHEMA)
-    rfm = KeyedTable(f"{target}/rfm", ["customer_id"], RFM_SCHEMA)
+def rfm_upsert(spark: SparkSession, data_dir: str, target: str, max_files: int | None = None,
+               compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    # A transaction is stored by the first batch that brings it, never again.
+    tx = KeyedTable(f"{target}/transactions", ["transaction_id"], TX_SCHEMA, compact_every, append_only=True)
+    rfm = KeyedTable(f"{target}/rfm", ["customer_id"], RFM_SCHEMA, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession

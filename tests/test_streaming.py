@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.plans import claims, segmentation, theft
 from quarry.streaming import jobs
@@ -50,7 +51,7 @@ def _runner(upsert, **kw):
 
 
 def test_report_upsert_restart(spark, sf001):
-    target = _stream_twice(spark, sf001, "theft_reports", _runner(jobs.theft_reports_upsert, with_beat_months=True))
+    target = _stream_twice(spark, sf001, "theft_reports", _runner(jobs.theft_reports_upsert, with_beat_months=True, compact_every=3))
     got = KeyedTable(f"{target}/reports", ["report_id"], jobs.REPORT_SCHEMA).read(spark).toPandas()
     want = theft.clean_reports(spark.read.parquet(f"{sf001}/theft_reports.parquet")) \
         .select(*[f.name for f in jobs.REPORT_SCHEMA.fields]).toPandas()
@@ -64,18 +65,45 @@ def test_report_upsert_restart(spark, sf001):
 
 
 def test_claims_restart(spark, sf001):
-    target = _stream_twice(spark, sf001, "weekly_claims", _runner(jobs.claims_upsert, with_months=True))
+    target = _stream_twice(spark, sf001, "weekly_claims", _runner(jobs.claims_upsert, with_months=True, compact_every=3))
     got = KeyedTable(f"{target}/weekly", ["series_id", "observation_date"], jobs.WEEK_SCHEMA).read(spark).toPandas()
     want = claims.clean_claims(spark.read.parquet(f"{sf001}/weekly_claims.parquet")).drop("n_releases").toPandas()
     assert_same(got, want, ["series_id", "observation_date"])
     months = KeyedTable(f"{target}/monthly_mean", ["series_id", "month_start"], jobs.MONTH_SCHEMA).read(spark) \
-        .where("n_weeks > 0").toPandas()
+        .where("n_weeks > 0").select("series_id", "month_start", "mean_value", "n_weeks").toPandas()
     want_m = claims.claims_monthly_mean(spark, sf001).toPandas()
     assert_same(months, want_m, ["series_id", "month_start"], rel=1e-9)
 
 
 def test_rfm_restart(spark, sf001):
-    target = _stream_twice(spark, sf001, "grocery_runs", _runner(jobs.rfm_upsert))
+    target = _stream_twice(spark, sf001, "grocery_runs", _runner(jobs.rfm_upsert, compact_every=3))
     got = KeyedTable(f"{target}/rfm", ["customer_id"], jobs.RFM_SCHEMA).read(spark).toPandas()
     want = segmentation.rfm_metrics(spark, sf001).toPandas()
     assert_same(got, want, ["customer_id"], rel=1e-9)
+
+
+def test_keyed_table_snapshots(spark):
+    """Reads through snapshots equal a brute-force replay of the writes at
+    every batch, also after a batch that wrote a snapshot is replayed."""
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", ["k"], schema, compact_every=2)
+    batches = [[(1, "a"), (2, "b")], [(2, "c"), (3, "d")], [(1, "e")], [(4, "f"), (3, None)], [], [(2, "g")]]
+    for i, rows in enumerate(batches):
+        table.write(spark.createDataFrame(rows, schema), i)
+    assert table.snapshots(spark) == [1, 3, 5]
+
+    def state(before):
+        return sorted(tuple(r) for r in table.read(spark, before=before).collect())
+
+    def brute(before):
+        current = {}
+        for rows in batches[:before]:
+            current.update(dict(rows))
+        return sorted(current.items())
+
+    for before in range(len(batches) + 1):
+        assert state(before) == brute(before)
+    table.write(spark.createDataFrame(batches[3], schema), 3)
+    assert table.snapshots(spark) == [1, 3, 5]
+    assert state(None) == brute(len(batches))
+    assert state(4) == brute(4)
