@@ -9,7 +9,7 @@ clusters back to RFM scores.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import days_since, month_start
@@ -130,16 +130,17 @@ def score_customers(metrics: DataFrame, cuts: DataFrame) -> DataFrame:
 def with_group_sizes(scored: DataFrame) -> DataFrame:
     """Attach the size of each customer's score groups.
 
-    Group counts are tiny tables (at most 6 scores, 216 segments by
-    construction), so they are broadcast and joined back without a shuffle
-    of the customers.
+    One aggregation reduces the customers to their (r, f, m) score
+    combinations -- at most 216 rows by construction (scores 0-5) -- and the
+    per-score and per-segment sizes are sums over that tiny table, which is
+    broadcast and joined back without a shuffle of the customers.
     """
-    out = scored
-    for short in ("r", "f", "m"):
-        sizes = scored.groupBy(f"{short}_score").agg(F.count(F.lit(1)).alias(f"{short}_size"))
-        out = out.join(F.broadcast(sizes), f"{short}_score")
-    seg = scored.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
-    out = out.join(F.broadcast(seg), "segment")
+    keys = ["r_score", "f_score", "m_score"]
+    combos = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("segment_size"))
+    sizes = combos.select(*keys, "segment_size", *[
+        F.sum("segment_size").over(Window.partitionBy(f"{short}_score")).alias(f"{short}_size")
+        for short in ("r", "f", "m")])
+    out = scored.join(F.broadcast(sizes), keys)
     return out.select("customer_id", "r_score", "f_score", "m_score", "segment",
                       "r_size", "f_size", "m_size", "segment_size")
 
