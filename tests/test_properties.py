@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +177,37 @@ def test_chaid_groups_cover_levels(spark, sf001):
             assert list(sub["node"]) == sorted(sub["node"])   # ordinal groups are runs
         firsts = sub.groupby("node")["level"].min().sort_values()
         assert list(firsts.index) == list(range(1, len(firsts) + 1))
+
+
+def test_read_delimited_round_trip(spark):
+    import tempfile
+
+    from quarry.sources import read_delimited
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Semicolon-separated text as the student files use it, with an empty
+    # field, a quoted separator and a repeated row.
+    text = 'id;course;grade\n1;9254;13.5\n2;"a;b";\n3;171;12.0\n3;171;12.0\n'
+    with open(f"{folder}/records.csv", "w") as fh:
+        fh.write(text)
+    typed = read_delimited(spark, f"{folder}/records.csv", ";", "id int, course string, grade double")
+    rows = [tuple(r) for r in typed.orderBy("id").collect()]
+    assert rows == [(1, "9254", 13.5), (2, "a;b", None), (3, "171", 12.0), (3, "171", 12.0)]
+    inferred = read_delimited(spark, f"{folder}/records.csv", ";")
+    assert dict(inferred.dtypes) == {"id": "int", "course": "string", "grade": "double"}
+
+
+def test_library_kmeans_recovers_separated_groups(spark):
+    rng = np.random.default_rng(5)
+    centres = np.array([[0.0, 0.0, 0.0], [50.0, 50.0, 0.0], [0.0, 50.0, 50.0]])
+    X = np.concatenate([c + rng.normal(scale=1.0, size=(60, 3)) for c in centres])
+    truth = np.repeat(np.arange(3), 60)
+    pdf = pd.DataFrame({"id": np.arange(len(X)), "a": X[:, 0], "b": X[:, 1], "c": X[:, 2]})
+    points = spark.createDataFrame(pdf).repartition(3)
+    labels, C, inertia = km.library_kmeans(points, "id", ["a", "b", "c"], 3, seed=1)
+    lab = labels.toPandas().set_index("id").loc[pdf["id"], "cluster"].to_numpy()
+    # Same partition as the planted groups, whatever the numbering.
+    assert len({(t, l) for t, l in zip(truth, lab)}) == 3 and len(set(lab)) == 3
+    wcss = float(sum(((X[lab == j] - C[j]) ** 2).sum() for j in range(3)))
+    assert inertia == pytest.approx(wcss, rel=1e-9)
+    own = km.best_per_k(km.fit_kmeans(points.cache(), "id", ["a", "b", "c"], [3], trials=5))[3]
+    assert own.wcss == pytest.approx(inertia, rel=1e-9)
