@@ -338,9 +338,9 @@ def _embedding(spark: SparkSession, data_dir: str, perplexities, seed: int = 0):
 def rfm_tsne_embed(spark: SparkSession, data_dir: str, perplexity: float = 50.0, seed: int = 0) -> DataFrame:
     """2-D t-SNE position of every customer (via weighted landmarks)."""
     from quarry.operators import tsne
-    points, step, lm, res = _embedding(spark, data_dir, [perplexity], seed)
+    points, _, lm, res = _embedding(spark, data_dir, [perplexity], seed)
     r = res[0]
-    placed = tsne.place_points(points, "customer_id", FEATURES, step, lm, r["x"], r["y"])
+    placed = tsne.place_points(points, "customer_id", FEATURES, lm, r["x"], r["y"], float(r["perplexity"]))
     return placed.withColumn("perplexity", F.lit(float(r["perplexity"]))).withColumn("kl", F.lit(float(r["kl"])))
 
 
@@ -402,13 +402,13 @@ def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | Non
     scale_features(metrics).write.mode("overwrite").parquet(f"{out}/scaled_features")
     points = complete_points(spark.read.parquet(f"{out}/scaled_features")).cache()
     sweep_k(spark, points).write.mode("overwrite").parquet(f"{out}/cluster_sweep")
-    step, cells = tsne.landmark_cells(points, FEATURES)
+    _, cells = tsne.landmark_cells(points, FEATURES)
     perps = [perplexity] if perplexity else list(PERPLEXITIES)
     lm, res = tsne.embed_landmarks(cells, FEATURES, perps)
     spark.createDataFrame([(float(r["perplexity"]), float(r["kl"])) for r in res], "perplexity double, kl double") \
         .write.mode("overwrite").parquet(f"{out}/perplexity_sweep")
     best = min(res, key=lambda r: (r["kl"], r["perplexity"]))
-    tsne.place_points(points, "customer_id", FEATURES, step, lm, best["x"], best["y"]) \
+    tsne.place_points(points, "customer_id", FEATURES, lm, best["x"], best["y"], float(best["perplexity"])) \
         .write.mode("overwrite").parquet(f"{out}/embedding")
     embedding_clusters(spark.read.parquet(f"{out}/embedding"), k).write.mode("overwrite").parquet(f"{out}/clusters")
     cluster_score_profile(spark.read.parquet(f"{out}/clusters"), spark.read.parquet(f"{out}/customer_scores")) \

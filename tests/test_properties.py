@@ -211,3 +211,33 @@ def test_library_kmeans_recovers_separated_groups(spark):
     assert inertia == pytest.approx(wcss, rel=1e-9)
     own = km.best_per_k(km.fit_kmeans(points.cache(), "id", ["a", "b", "c"], [3], trials=5))[3]
     assert own.wcss == pytest.approx(inertia, rel=1e-9)
+
+
+def test_local_maps_recover_a_linear_embedding():
+    from quarry.operators.tsne import local_maps
+    rng = np.random.default_rng(11)
+    L = rng.uniform(0.0, 100.0, size=(40, 3))
+    w = rng.integers(1, 40, size=40).astype(float)
+    M = np.array([[0.5, -1.0, 2.0], [1.5, 0.25, -0.75]])
+    maps = local_maps(L, w, L @ M.T + np.array([3.0, -2.0]), 30.0)
+    # An embedding that is linear in the features is its own local map.
+    assert np.allclose(maps, M[None, :, :], atol=1e-6)
+
+
+def test_embedding_places_every_customer_apart(spark, sf001):
+    placed = segmentation.rfm_tsne_embed(spark, sf001, perplexity=30.0).toPandas()
+    points = segmentation.complete_points(segmentation.rfm_scaled_features(spark, sf001)).toPandas()
+    assert sorted(placed["customer_id"]) == sorted(points["customer_id"])
+    assert np.isfinite(placed[["x", "y"]].to_numpy()).all()
+    # Customers sharing a landmark are not collapsed onto one position.
+    n_landmarks = placed["landmark"].nunique()
+    assert placed[["x", "y"]].round(9).drop_duplicates().shape[0] > n_landmarks
+    # Nearby customers land nearby: the position follows the features.
+    feats = points.set_index("customer_id").loc[placed["customer_id"], segmentation.FEATURES].to_numpy()
+    xy = placed[["x", "y"]].to_numpy()
+    i = np.arange(len(xy))
+    j = np.argsort(((feats[:, None, :] - feats[None, :, :]) ** 2).sum(axis=2) + np.diag(np.full(len(xy), np.inf)),
+                   axis=1)[:, 0]
+    near = np.sqrt(((xy[i] - xy[j]) ** 2).sum(axis=1)).mean()
+    spread = np.sqrt(((xy - xy.mean(axis=0)) ** 2).sum(axis=1)).mean()
+    assert near < 0.25 * spread
