@@ -56,8 +56,8 @@ def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint:
 def newer_rows(batch: DataFrame, stored: KeyedTable, batch_id: int, order: str) -> DataFrame:
     """Batch rows (newest per key) that are newer than the stored version."""
     spark = batch.sparkSession
-    prev = stored.read(spark, before=batch_id).select(*stored.keys, F.col(order).alias("_prev"))
     cand = latest_per_key(batch, stored.keys, order)
+    prev = stored.read_matching(spark, cand, before=batch_id).select(*stored.keys, F.col(order).alias("_prev"))
     return (cand.join(prev, stored.keys, "left")
             .where(F.col("_prev").isNull() | (F.col(order) > F.col("_prev"))).drop("_prev"))
 
@@ -88,14 +88,14 @@ def _signed_cells(reports: DataFrame, sign: int) -> DataFrame:
                           (F.col("arrest").cast("long") * sign).alias("da"))
 
 
-def _apply_cell_deltas(stored: DataFrame, added: DataFrame, retracted: DataFrame) -> DataFrame:
+def _apply_cell_deltas(cells: KeyedTable, batch_id: int, added: DataFrame, retracted: DataFrame) -> DataFrame:
     """New counts of the cells a batch touches: stored counts plus the added
     versions minus the retracted ones.  Only the batch's rows and the touched
     cells are read, whatever the size of the report table."""
     keys = ["beat", "month_start"]
     delta = (_signed_cells(added, 1).unionByName(_signed_cells(retracted, -1))
              .groupBy(*keys).agg(F.sum("dn").alias("dn"), F.sum("da").alias("da")))
-    old = stored.join(delta.select(*keys), keys, "left_semi")
+    old = cells.read_matching(added.sparkSession, delta, before=batch_id)
     return (delta.join(old, keys, "left")
             .select(*keys, (F.coalesce(F.col("n"), F.lit(0)) + F.col("dn")).alias("n"),
                     (F.coalesce(F.col("arrests"), F.lit(0)) + F.col("da")).alias("arrests")))
@@ -111,8 +111,8 @@ def theft_reports_upsert(spark: SparkSession, data_dir: str, target: str, max_fi
         fresh = newer_rows(_report_rows(batch), reports, batch_id, "updated_on").cache()
         if with_beat_months:
             # Versions that ``fresh`` supersedes leave their cells (retraction).
-            superseded = reports.read(spark_, before=batch_id).join(fresh.select("report_id"), "report_id", "left_semi")
-            cells.write(_apply_cell_deltas(cells.read(spark_, before=batch_id), fresh, superseded), batch_id)
+            superseded = reports.read_matching(spark_, fresh, before=batch_id)
+            cells.write(_apply_cell_deltas(cells, batch_id, fresh, superseded), batch_id)
         reports.write(fresh, batch_id)
         fresh.unpersist()
 
@@ -154,13 +154,13 @@ def _signed_weeks(weeks: DataFrame, sign: int) -> DataFrame:
                         (F.col("value").isNotNull().cast("long") * sign).alias("dn"))
 
 
-def _apply_month_deltas(stored: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+def _apply_month_deltas(months: KeyedTable, batch_id: int, added: DataFrame, replaced: DataFrame) -> DataFrame:
     """New sums, counts and means of the months a batch touches: stored
     totals plus added values minus replaced ones (null values count nowhere)."""
     keys = ["series_id", "month_start"]
     delta = (_signed_weeks(added, 1).unionByName(_signed_weeks(replaced, -1))
              .groupBy(*keys).agg(F.sum("dv").alias("dv"), F.sum("dn").alias("dn")))
-    old = stored.join(delta.select(*keys), keys, "left_semi")
+    old = months.read_matching(added.sparkSession, delta, before=batch_id)
     n = (F.coalesce(F.col("n_weeks").cast("long"), F.lit(0)) + F.col("dn")).cast("int")
     total = F.coalesce(F.col("sum_value"), F.lit(0)) + F.coalesce(F.col("dv"), F.lit(0))
     return (delta.join(old, keys, "left")
@@ -179,9 +179,8 @@ def claims_upsert(spark: SparkSession, data_dir: str, target: str, max_files: in
         fresh = newer_rows(rows, weeks, batch_id, "released_on").cache()
         if with_months:
             # Replaced releases take their values out of their months.
-            replaced = weeks.read(spark_, before=batch_id).join(
-                fresh.select("series_id", "observation_date"), ["series_id", "observation_date"], "left_semi")
-            months.write(_apply_month_deltas(months.read(spark_, before=batch_id), fresh, replaced), batch_id)
+            replaced = weeks.read_matching(spark_, fresh, before=batch_id)
+            months.write(_apply_month_deltas(months, batch_id, fresh, replaced), batch_id)
         weeks.write(fresh, batch_id)
         fresh.unpersist()
 
@@ -228,11 +227,10 @@ def rfm_upsert(spark: SparkSession, data_dir: str, target: str, max_files: int |
         rows = batch.dropDuplicates(["transaction_id"]).select(
             "transaction_id", "customer_id", "transaction_date", "number_items", "transaction_amount",
             days_since(F.col("transaction_date"), ANCHOR).alias("days"))
-        seen = tx.read(spark_, before=batch_id).select("transaction_id")
+        seen = tx.read_matching(spark_, rows, before=batch_id).select("transaction_id")
         fresh = rows.join(seen, "transaction_id", "left_anti").cache()
         tx.write(fresh, batch_id)
-        touched = fresh.select("customer_id").distinct()
-        now = tx.read(spark_, before=batch_id + 1).join(touched, "customer_id", "left_semi")
+        now = tx.read_matching(spark_, fresh, on=["customer_id"], before=batch_id + 1)
         rfm.write(rfm_from_transactions(now), batch_id)
         fresh.unpersist()
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.relational import latest_per_key
+from quarry.operators.relational import broadcast_if_small, latest_per_key
 
 DEFAULT_COMPACT_EVERY = 16
 
@@ -101,6 +101,27 @@ class KeyedTable:
             return versions.select(*self.schema.names)
         return latest_per_key(versions, self.keys, "_batch").select(*self.schema.names)
 
+    def read_matching(self, spark: SparkSession, wanted: DataFrame, on: Sequence[str] | None = None,
+                      before: int | None = None) -> DataFrame:
+        """Current rows whose ``on`` columns (the keys by default) occur in
+        ``wanted``, as of the start of batch ``before``.
+
+        The stored versions are semi-joined with the wanted keys (broadcast
+        when their count allows) before the newest-version aggregation, so
+        only matching rows are shuffled.  That order is exact because ``on``
+        is part of the key; an append-only table may match on any columns.
+        """
+        on = list(on or self.keys)
+        if not self.append_only and not set(on) <= set(self.keys):
+            raise ValueError(f"matching columns {on} must be part of the key {self.keys}")
+        versions = self._versions(spark, before, None)
+        if versions is None:
+            return spark.createDataFrame([], self.schema)
+        versions = versions.join(broadcast_if_small(wanted.select(*on).distinct()), on, "left_semi")
+        if self.append_only:
+            return versions.select(*self.schema.names)
+        return latest_per_key(versions, self.keys, "_batch").select(*self.schema.names)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:

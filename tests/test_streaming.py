@@ -101,9 +101,26 @@ def test_keyed_table_snapshots(spark):
             current.update(dict(rows))
         return sorted(current.items())
 
+    wanted = spark.createDataFrame([(2, "x"), (3, "y"), (9, "z")], schema)
     for before in range(len(batches) + 1):
         assert state(before) == brute(before)
+        matched = sorted(tuple(r) for r in table.read_matching(spark, wanted, before=before).collect())
+        assert matched == [kv for kv in brute(before) if kv[0] in (2, 3, 9)]
+    with pytest.raises(ValueError):
+        table.read_matching(spark, wanted, on=["v"])
     table.write(spark.createDataFrame(batches[3], schema), 3)
     assert table.snapshots(spark) == [1, 3, 5]
     assert state(None) == brute(len(batches))
     assert state(4) == brute(4)
+
+
+def test_retraction_streams_on_odd_rows(spark, odd):
+    """Nulls, copies and repeated keys: the delta-maintained tables end where
+    the batch rollups end."""
+    got = jobs.theft_beat_month_stream(spark, odd).toPandas()
+    want = theft.clean_reports(spark.read.parquet(f"{odd}/theft_reports.parquet")) \
+        .groupBy("beat", F.trunc("occurred_at", "month").alias("month_start")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("arrests")).toPandas()
+    assert_same(got, want, ["beat", "month_start"])
+    assert_same(jobs.claims_monthly_mean_stream(spark, odd).toPandas(), claims.claims_monthly_mean(spark, odd).toPandas(),
+                ["series_id", "month_start"], rel=1e-9)
