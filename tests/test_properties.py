@@ -241,3 +241,15 @@ def test_embedding_places_every_customer_apart(spark, sf001):
     near = np.sqrt(((xy[i] - xy[j]) ** 2).sum(axis=1)).mean()
     spread = np.sqrt(((xy - xy.mean(axis=0)) ** 2).sum(axis=1)).mean()
     assert near < 0.25 * spread
+
+
+def test_start_points_are_partition_free(spark, sf001):
+    points = segmentation.complete_points(segmentation.rfm_scaled_features(spark, sf001))
+    models = [(k, t) for k in (2, 5) for t in range(3)]
+    many = km._start_points(points.repartition(km.DIRECT_PARTITIONS + 16).cache(), "customer_id",
+                            segmentation.FEATURES, models, 7)
+    few = km._start_points(points.coalesce(4).cache(), "customer_id", segmentation.FEATURES, models, 7)
+    assert set(many) == set(few) == set(models)
+    for m in models:
+        assert many[m].shape == (m[0], 3)
+        assert np.array_equal(many[m], few[m])
