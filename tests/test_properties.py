@@ -253,3 +253,23 @@ def test_start_points_are_partition_free(spark, sf001):
     for m in models:
         assert many[m].shape == (m[0], 3)
         assert np.array_equal(many[m], few[m])
+
+
+def test_tsne_keeps_planted_groups_apart(spark):
+    from quarry.operators import tsne
+    rng = np.random.default_rng(2)
+    centres = np.array([[10.0, 10.0, 10.0], [80.0, 20.0, 50.0], [30.0, 90.0, 70.0]])
+    X = np.concatenate([c + rng.normal(scale=3.0, size=(150, 3)) for c in centres])
+    truth = np.repeat(np.arange(3), 150)
+    pdf = pd.DataFrame({"id": np.arange(len(X)), "a": X[:, 0], "b": X[:, 1], "c": X[:, 2]})
+    points = spark.createDataFrame(pdf).repartition(4).cache()
+    feats = ["a", "b", "c"]
+    _, cells = tsne.landmark_cells(points, feats, max_landmarks=120)
+    lm, res = tsne.embed_landmarks(cells, feats, [15.0], seed=0, n_iter=500)
+    r = res[0]
+    placed = tsne.place_points(points, "id", feats, lm, r["x"], r["y"], 15.0).toPandas().set_index("id")
+    xy = placed.loc[pdf["id"], ["x", "y"]].to_numpy()
+    centroids = np.stack([xy[truth == g].mean(axis=0) for g in range(3)])
+    nearest = ((xy[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == truth).mean() > 0.99
+    assert np.isfinite(r["kl"]) and r["kl"] >= 0.0
