@@ -273,3 +273,29 @@ def test_tsne_keeps_planted_groups_apart(spark):
     nearest = ((xy[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == truth).mean() > 0.99
     assert np.isfinite(r["kl"]) and r["kl"] >= 0.0
+
+
+def test_kmeans_partition_free_and_wcss_never_rises(spark, sf001):
+    points = segmentation.complete_points(segmentation.rfm_scaled_features(spark, sf001))
+    feats = segmentation.FEATURES
+
+    def fit(parts):
+        models = km.fit_kmeans(points.repartition(parts).cache(), "customer_id", feats, [3, 5], trials=2)
+        return sorted(models, key=lambda m: m.key)
+
+    for a, b in zip(fit(3), fit(11)):
+        assert a.key == b.key and a.iterations == b.iterations
+        assert np.allclose(a.centroids, b.centroids, rtol=1e-9, atol=1e-9)
+        h = np.array(a.history)
+        assert np.all(np.diff(h) <= 1e-9 * h[:-1])
+
+
+def test_predicted_probabilities_sum_to_one(spark, sf001):
+    heart_p = heart.heart_nb_predict(spark, sf001).toPandas()
+    assert np.allclose(heart_p[["p1", "p2", "p3", "p4"]].sum(axis=1), 1.0)
+    assert (heart_p[["p1", "p2", "p3", "p4"]].to_numpy().argmax(axis=1) + 1 == heart_p["predicted"]).all()
+    stud = students.student_logit_predict(spark, sf001).toPandas()
+    probs = stud[["p_dropout", "p_enrolled", "p_graduate"]]
+    assert np.allclose(probs.sum(axis=1), 1.0)
+    names_ = np.array(["Dropout", "Enrolled", "Graduate"])
+    assert (names_[probs.to_numpy().argmax(axis=1)] == stud["predicted"]).all()
