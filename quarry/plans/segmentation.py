@@ -271,14 +271,20 @@ def sweep_k(spark: SparkSession, points: DataFrame, ks=range(2, 11), trials: int
         labels_of[col] = (lambda C: lambda xyz: km.nearest(xyz, C)[0])(C)
         assigned = assigned.withColumn(col, _cluster_expr(C))
     sil, exact = silhouettes(assigned, FEATURES, label_cols, labels_of)
+    # Centre-based sums of every k in one pass: each point contributes one
+    # (k, cluster, squared distance) entry per k, reduced map-side.
+    per_k = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(col).alias("cluster"), _d2_expr(best[k].centroids, col).alias("d2"))
+        for k, col in zip(ks, label_cols)])).alias("e")
+    stats_rows = (assigned.select(per_k)
+                  .groupBy(F.col("e.k").alias("k"), F.col("e.cluster").alias("cluster"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("e.d2").alias("sse"), F.avg(F.sqrt("e.d2")).alias("s"))
+                  .collect())
     rows = []
     for i, k in enumerate(ks):
         m = best[k]
         C = m.centroids
-        col = label_cols[i]
-        stats = (assigned.groupBy(col).agg(F.count(F.lit(1)).alias("n"), F.sum(_d2_expr(C, col)).alias("sse"),
-                                           F.avg(F.sqrt(_d2_expr(C, col))).alias("s"))
-                 .orderBy(col).collect())
+        stats = sorted((r for r in stats_rows if r["k"] == k), key=lambda r: r["cluster"])
         q = centre_measures(np.array([r["n"] for r in stats], float), C,
                             np.array([r["sse"] for r in stats]), np.array([r["s"] for r in stats]))
         rows.append((k, len(C), q["n"], m.trial, m.iterations, m.converged, q["wcss"], q["wcss_mean"],

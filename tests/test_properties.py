@@ -299,3 +299,16 @@ def test_predicted_probabilities_sum_to_one(spark, sf001):
     assert np.allclose(probs.sum(axis=1), 1.0)
     names_ = np.array(["Dropout", "Enrolled", "Graduate"])
     assert (names_[probs.to_numpy().argmax(axis=1)] == stud["predicted"]).all()
+
+
+def test_sweep_agrees_with_cluster_quality(spark, sf001):
+    from quarry.operators.cluster_quality import cluster_quality
+    points = segmentation.complete_points(segmentation.rfm_scaled_features(spark, sf001)).cache()
+    feats = segmentation.FEATURES
+    sweep = {r["k"]: r for r in segmentation.sweep_k(spark, points, [2, 3, 4], trials=2, seed=5).collect()}
+    best = km.best_per_k(km.fit_kmeans(points, "customer_id", feats, [2, 3, 4], 2, 5))
+    for k, m in best.items():
+        labels = km.assign_clusters(points, "customer_id", feats, m.centroids)
+        q = cluster_quality(points, "customer_id", feats, labels)
+        for col in ("n", "wcss", "wcss_mean", "elbow", "silhouette", "calinski_harabasz", "davies_bouldin"):
+            assert sweep[k][col] == pytest.approx(q[col], rel=1e-9), (k, col)
