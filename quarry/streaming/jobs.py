@@ -195,7 +195,8 @@ def claims_revision_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def claims_monthly_mean_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly means kept current: a late release recomputes its month."""
+    """Monthly means kept current: a late release replaces the value it revises
+    in its month's stored sum and count."""
     target = output_dir(spark, "claims_monthly_mean_stream", out_dir)
     claims_upsert(spark, data_dir, target, with_months=True)
     return KeyedTable(f"{target}/monthly_mean", ["series_id", "month_start"], MONTH_SCHEMA).read(spark) \
