@@ -6,6 +6,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as km
@@ -312,3 +314,27 @@ def test_sweep_agrees_with_cluster_quality(spark, sf001):
         q = cluster_quality(points, "customer_id", feats, labels)
         for col in ("n", "wcss", "wcss_mean", "elbow", "silhouette", "calinski_harabasz", "davies_bouldin"):
             assert sweep[k][col] == pytest.approx(q[col], rel=1e-9), (k, col)
+
+
+@given(st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=60), st.integers(min_value=-1, max_value=7),
+       st.integers(min_value=0, max_value=59))
+@settings(max_examples=200, deadline=None)
+def test_kth_from_counted_values_matches_sorting(values, lo, k):
+    from quarry.operators.quantiles import _kth_from
+    counted = sorted((float(v), values.count(v)) for v in set(values))
+    above = sorted(float(v) for v in values if v >= lo)
+    if k < len(above):
+        assert _kth_from(counted, float(lo), k) == above[k]
+    else:
+        with pytest.raises(ValueError):
+            _kth_from(counted, float(lo), k)
+
+
+@given(st.lists(st.integers(min_value=-3, max_value=3), min_size=1, max_size=400))
+@settings(max_examples=8, deadline=None)
+def test_exact_percentiles_with_heavy_ties(spark, values):
+    from quarry.operators.quantiles import exact_percentiles
+    data = np.array(values, dtype=float)
+    qs = [0.0, 0.2, 0.5, 0.8, 1.0]
+    df = spark.createDataFrame(pd.DataFrame({"v": data}))
+    assert exact_percentiles(df, "v", qs, accuracy=50) == pytest.approx(list(np.quantile(data, qs)), abs=1e-12)
