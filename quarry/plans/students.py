@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.stats import Z_975, chi2_logsf
 from quarry.operators.chaid import chaid_groups
 from quarry.operators.evaluation import confusion_table
-from quarry.operators.logit import Design, fit_logits, sweep_aliased, weighted_gram
+from quarry.operators.logit import Design, PatternSource, fit_logits, sweep_aliased, weighted_gram
 from quarry.operators.profile import chi_square_by_predictor, describe_long
 from quarry.session import cut_lineage, output_dir
 from quarry.sources import read_table
@@ -185,13 +185,17 @@ class StudentModelling:
         self.counts = dict(counts)
         base = sorted(counts, key=lambda x: (-x[1], x[0]))[0][0]
         self.labels = [base] + sorted(t for t, _ in counts if t != base)
+        self._source: PatternSource | None = None
 
     def design(self, predictors) -> Design:
         return Design.build([(p, self.levels[p]) for p in predictors])
 
     def fit(self, models: dict[str, list[str]], start: dict | None = None):
         designs = {name: self.design(preds) for name, preds in models.items()}
-        return fit_logits(self.patterns, designs, "target", self.labels, start=start)
+        if self._source is None:
+            # One size check (and, when small, one collect) serves every fit.
+            self._source = PatternSource(self.patterns)
+        return fit_logits(self._source, designs, "target", self.labels, start=start)
 
     def null_coef(self) -> np.ndarray:
         """Intercepts of the intercept-only model, a starting point for fits."""

@@ -338,3 +338,15 @@ def test_exact_percentiles_with_heavy_ties(spark, values):
     qs = [0.0, 0.2, 0.5, 0.8, 1.0]
     df = spark.createDataFrame(pd.DataFrame({"v": data}))
     assert exact_percentiles(df, "v", qs, accuracy=50) == pytest.approx(list(np.quantile(data, qs)), abs=1e-12)
+
+
+def test_local_and_distributed_logit_passes_agree(spark, sf001):
+    from quarry.operators.logit import fit_logits
+    sm = students._modelling(spark, sf001)
+    designs = {"a": sm.design(["debtor", "course"]), "b": sm.design(["gender", "scholarship_holder"])}
+    local = fit_logits(sm.patterns, designs, "target", sm.labels)
+    spread = fit_logits(sm.patterns, designs, "target", sm.labels, local_limit=0)
+    for name in designs:
+        assert local[name].iterations == spread[name].iterations
+        assert local[name].loglik == pytest.approx(spread[name].loglik, rel=1e-12)
+        assert np.allclose(local[name].coef, spread[name].coef, rtol=1e-9, atol=1e-12)
