@@ -253,12 +253,15 @@ def rfm_cluster_quality(spark: SparkSession, data_dir: str, k: int = 4, trials:
 
 
 def sweep_k(spark: SparkSession, points: DataFrame, ks=range(2, 11), trials: int = 10,
-            seed: int = 20240101, max_iter: int = 500) -> DataFrame:
+            seed: int = 20240101, max_iter: int = 500, test_points: DataFrame | None = None) -> DataFrame:
     """k-means for every k (all trials advanced together) and its quality values.
 
     One pass per Lloyd step serves every (k, trial) model; the centre-based
     measures come from one more grouped pass and the silhouettes of every k
-    from a single pass over the points.
+    from a single pass over the points.  With ``test_points`` (held-out rows
+    with the same features) each k's best model also labels those rows by
+    its nearest centre, and their quality values are added as ``test_*``
+    columns (cluster means of the held-out rows as centres).
     """
     ks = list(ks)
     models = km.fit_kmeans(points, "customer_id", FEATURES, ks, trials, seed, max_iter)
@@ -289,14 +292,30 @@ def sweep_k(spark: SparkSession, points: DataFrame, ks=range(2, 11), trials: int
                             np.array([r["sse"] for r in stats]), np.array([r["s"] for r in stats]))
         rows.append((k, len(C), q["n"], m.trial, m.iterations, m.converged, q["wcss"], q["wcss_mean"],
                      q["elbow"], sil[i], q["calinski_harabasz"], q["davies_bouldin"], exact))
-    out = spark.createDataFrame(rows, "k int, effective_k int, n bigint, best_trial int, iterations int, "
-                                      "converged boolean, wcss double, wcss_mean double, elbow double, "
-                                      "silhouette double, calinski_harabasz double, davies_bouldin double, "
-                                      "silhouette_exact boolean")
+    schema = ("k int, effective_k int, n bigint, best_trial int, iterations int, "
+              "converged boolean, wcss double, wcss_mean double, elbow double, "
+              "silhouette double, calinski_harabasz double, davies_bouldin double, "
+              "silhouette_exact boolean")
     best_k = max((r for r in rows if r[9] is not None), key=lambda r: (r[9], -r[0]), default=None)
+    if test_points is not None:
+        held = test_points.select("customer_id", *FEATURES).cache()
+        rows = [r + _held_out_quality(held, best[r[0]].centroids) for r in rows]
+        schema += ", " + ", ".join(f"test_{c} {t}" for c, t in _HELD_OUT_COLS)
+    out = spark.createDataFrame(rows, schema)
     return out.withColumn("suggested", F.col("k") == F.lit(best_k[0] if best_k else -1))
 
 
+_HELD_OUT_COLS = (("n", "bigint"), ("wcss", "double"), ("wcss_mean", "double"), ("elbow", "double"),
+                  ("silhouette", "double"), ("calinski_harabasz", "double"), ("davies_bouldin", "double"))
+
+
+def _held_out_quality(held: DataFrame, centroids: np.ndarray) -> tuple:
+    """Quality values of held-out rows labelled by their nearest centre."""
+    labels = km.assign_clusters(held, "customer_id", FEATURES, centroids)
+    q = cluster_quality(held, "customer_id", FEATURES, labels)
+    return tuple(q[c] for c, _ in _HELD_OUT_COLS)
+
+
 def _cluster_expr(C: np.ndarray):
     cands = []
     for i, c in enumerate(C):

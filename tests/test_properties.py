@@ -350,3 +350,20 @@ def test_local_and_distributed_logit_passes_agree(spark, sf001):
         assert local[name].iterations == spread[name].iterations
         assert local[name].loglik == pytest.approx(spread[name].loglik, rel=1e-12)
         assert np.allclose(local[name].coef, spread[name].coef, rtol=1e-9, atol=1e-12)
+
+
+def test_sweep_on_held_out_rows(spark, sf001):
+    points = segmentation.complete_points(segmentation.rfm_scaled_features(spark, sf001)).cache()
+    train, test = (part.cache() for part in points.randomSplit([0.75, 0.25], seed=3))
+    plain = segmentation.sweep_k(spark, train, [2, 3], trials=2, seed=3)
+    assert not any(c.startswith("test_") for c in plain.columns)
+    # The training rows as held-out rows: at convergence their cluster means
+    # are the centres, so every value repeats the training one.
+    same = {r["k"]: r for r in segmentation.sweep_k(spark, train, [2, 3], trials=2, seed=3, test_points=train).collect()}
+    for r in same.values():
+        assert r["converged"]
+        for c in ("n", "wcss", "elbow", "silhouette", "calinski_harabasz", "davies_bouldin"):
+            assert r[f"test_{c}"] == pytest.approx(r[c], rel=1e-9)
+    held = segmentation.sweep_k(spark, train, [2, 3], trials=2, seed=3, test_points=test).collect()
+    n_test = test.count()
+    assert all(r["test_n"] == n_test and r["test_wcss"] > 0 for r in held)
