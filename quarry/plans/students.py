@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.stats import Z_975, chi2_logsf
 from quarry.operators.chaid import chaid_groups
 from quarry.operators.evaluation import confusion_table
-from quarry.operators.logit import Design, PatternSource, fit_logits, sweep_aliased, weighted_gram
+from quarry.operators.logit import Design, PatternSource, fit_logits, sweep_aliased, term_expr, weighted_gram
 from quarry.operators.profile import chi_square_by_predictor, describe_long
 from quarry.session import cut_lineage, output_dir
 from quarry.sources import read_table
@@ -405,14 +405,7 @@ class DropoutModel:
     def prob_expr(self):
         eta = F.lit(0.0)
         for j, t in enumerate(self.design.terms):
-            b = float(self.fit.coef[j, 0])
-            if t.predictor is None:
-                x = F.lit(1.0)
-            elif t.numeric:
-                x = F.col(t.predictor).cast("double")
-            else:
-                x = (F.col(t.predictor) == F.lit(t.level)).cast("double")
-            eta = eta + F.lit(b) * x
+            eta = eta + F.lit(float(self.fit.coef[j, 0])) * term_expr(t)
         return 1.0 / (1.0 + F.exp(-eta))
 
 

@@ -143,3 +143,21 @@ def test_exact_percentiles_match_numpy(spark, kind):
     df = spark.createDataFrame(pd.DataFrame({"v": data}))
     qs = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
     assert exact_percentiles(df, "v", qs, accuracy=1000) == pytest.approx(list(np.quantile(data, qs)), abs=1e-12)
+
+
+def test_logit_interaction_recovers_cell_log_odds(spark):
+    from quarry.operators.logit import Design, fit_logits, term_expr
+    # Event and non-event counts of the four (a, b) cells, made up for the test.
+    cells = {(0, 0): (30, 70), (1, 0): (55, 45), (0, 1): (20, 80), (1, 1): (90, 10)}
+    rows = [(a, b, y, w) for (a, b), (e, ne) in cells.items() for y, w in (("event", e), ("nonevent", ne))]
+    pats = spark.createDataFrame(rows, "a int, b int, y string, w long")
+    design = Design.build(numeric=["a", "b"], interactions=[("a", "b")])
+    assert design.names == ["Intercept", "a", "b", "a * b"]
+    fit = fit_logits(pats, {"m": design}, "y", ["nonevent", "event"])["m"]
+    lo = {c: math.log(e / ne) for c, (e, ne) in cells.items()}
+    want = [lo[0, 0], lo[1, 0] - lo[0, 0], lo[0, 1] - lo[0, 0], lo[1, 1] - lo[1, 0] - lo[0, 1] + lo[0, 0]]
+    assert fit.coef[:, 0] == pytest.approx(want, abs=1e-8)
+    X = design.matrix(pats.toPandas())
+    assert np.array_equal(X[:, 3], X[:, 1] * X[:, 2])
+    got = pats.select(term_expr(design.terms[3]).alias("x")).toPandas()["x"].to_numpy()
+    assert np.array_equal(got, X[:, 3])
