@@ -367,3 +367,16 @@ def test_sweep_on_held_out_rows(spark, sf001):
     held = segmentation.sweep_k(spark, train, [2, 3], trials=2, seed=3, test_points=test).collect()
     n_test = test.count()
     assert all(r["test_n"] == n_test and r["test_wcss"] > 0 for r in held)
+
+
+def test_pattern_counts_and_raw_rows_give_the_same_fit(spark, sf001):
+    from quarry.operators.logit import fit_logits
+    model = students._dropout(spark, sf001)
+    preds = model.categorical + model.numeric
+    raw = students._students(spark, sf001).na.drop(subset=preds + ["target"]).select(
+        *preds, F.when(F.col("target") == students.EVENT, "event").otherwise("nonevent").alias("y"),
+        F.lit(1).cast("long").alias("w"))
+    by_row = fit_logits(raw, {"m": model.design}, "y", ["nonevent", "event"])["m"]
+    assert by_row.loglik == pytest.approx(model.fit.loglik, rel=1e-10)
+    assert np.allclose(by_row.coef, model.fit.coef, rtol=1e-7, atol=1e-9)
+    assert np.array_equal(by_row.aliased, model.fit.aliased)
