@@ -44,18 +44,25 @@ class WordIds(dict):
     """Token ids of each word as bytes of unsigned 32-bit integers. Words are
     tokenized once, many at a time; it starts anew at ``limit`` words."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_200_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
     def learn(self, words: set[str]) -> None:
-        """Tokenize new words. White space always parts tokens, so they can share a call."""
+        """Add new words. A comma or full stop after a word is a token of its own,
+        so what stands before it is tokenized, once for all such words."""
         new = [w for w in words if w not in self]
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(words)
-        for at in range(0, len(new), 2000):
-            some = new[at : at + 2000]
+        ended = {w: w[:-1] for w in new if w[-1] in ",." and w[:-1].isalpha()}
+        self._tokenize(list(({w for w in new if w not in ended} | {*ended.values(), ",", "."}) - self.keys()))
+        self.update((w, self[plain] + self[w[-1]]) for w, plain in ended.items())
+
+    def _tokenize(self, words: list[str]) -> None:
+        """White space always parts tokens, so many words can share a call."""
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids = np.array(found.ids, "<u4")

@@ -13,7 +13,7 @@ many times the corpus in memory and on disk, so it is built in two steps:
   are ranked by fingerprints of their first ``LENGTH`` bytes.
 
 Texts lie in blocks of bounded size. A block sends each value once, and is
-answered with one bit for each, so a passage in every document costs no more
+answered with one byte for each, so a passage in every document costs no more
 than one value for each block.
 """
 
