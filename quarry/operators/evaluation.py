@@ -49,11 +49,11 @@ def confusion_table(df: DataFrame, actual: str, predicted: str, labels: Sequence
         rows, "actual string, predicted string, n bigint, class_accuracy double, accuracy double")
 
 
-def classification_report(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+def classification_report(df: DataFrame, actual: str, predicted: str, labels: Sequence | None = None) -> DataFrame:
     """Per-label precision, recall, F1 and support with macro and weighted
     means and overall accuracy; ``counts`` holds each actual label's row of
-    the confusion matrix."""
-    labels, conf = confusion_counts(df, actual, predicted)
+    the confusion matrix. ``labels`` that do not occur get rows of zeros."""
+    labels, conf = confusion_counts(df, actual, predicted, labels)
     rows = []
     stats = []
     for j, lab in enumerate(labels):

@@ -176,8 +176,8 @@ def claims_weekly_analysis(spark: SparkSession, data_dir: str, out_dir: str | No
     test = scores.groupBy("series_id", "group").agg(F.count(F.lit(1)).alias("n_test"),
                                                      F.var_samp("score").alias("test_var"))
     return (models.select("series_id", "group", F.col("n").alias("n_train"),
-                          (F.col("eigenvalues")[0] / F.aggregate("eigenvalues", F.lit(0.0), lambda a, x: a + x))
-                          .alias("share1"))
+                          F.try_divide(F.col("eigenvalues")[0],
+                                       F.aggregate("eigenvalues", F.lit(0.0), lambda a, x: a + x)).alias("share1"))
             .join(test, ["series_id", "group"], "left")
             .select("series_id", "group", "n_train", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
                     "share1", "test_var"))

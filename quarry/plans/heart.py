@@ -29,6 +29,8 @@ LENFOL_CUTS = (30, 180, 540)
 FLAGS = ("afb", "av3", "chf", "cvd", "gender", "miord", "mitype", "sho")
 # Predictor order; bit i of a subset mask selects the i-th predictor.
 PREDICTORS = ("age", "bmi", "diasbp", "hr", "sysbp", *FLAGS)
+#: Follow-up labels; reports list them all, whether they occur or not.
+LABELS = (1, 2, 3, 4)
 # Largest number of distinct (predictors, label) patterns shipped to the
 # subset-search tasks; the binning bounds it by 4^5 * 2^8 * 4.
 MAX_PATTERNS = 1_100_000
@@ -100,7 +102,7 @@ def heart_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heart_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = heart_nb_predict(spark, data_dir).where(F.col("predicted").isNotNull())
-    return classification_report(pred, "label", "predicted")
+    return classification_report(pred, "label", "predicted", LABELS)
 
 
 def heart_predictor_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,8 +237,8 @@ def best_subsets(search: DataFrame, labels: list) -> DataFrame:
     J = len(labels)
     for metric, r in winners:
         conf = np.array(r["confusion"], dtype=float).reshape(J, J)
-        for j, lab in enumerate(labels):
-            prec, rec, f1, sup = per_label_report(conf, j)
+        for lab in LABELS:
+            prec, rec, f1, sup = per_label_report(conf, labels.index(lab)) if lab in labels else (0.0, 0.0, 0.0, 0)
             out.append((metric, int(lab), r["mask"], list(r["predictors"]), float(r[metric]), prec, rec, f1,
                         int(sup), common))
     return spark.createDataFrame(out, "metric string, label int, mask int, predictors array<string>, value double, "

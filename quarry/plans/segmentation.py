@@ -221,9 +221,11 @@ def customer_sample(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
 
 
 def kmeans_customers(points: DataFrame, k: int = 4, trials: int = 10, seed: int = 20240101,
-                     max_iter: int = 500) -> tuple[DataFrame, km.KMeansModel]:
+                     max_iter: int = 500) -> tuple[DataFrame, km.KMeansModel | None]:
     models = km.fit_kmeans(points, "customer_id", FEATURES, [k], trials, seed, max_iter)
-    best = km.best_per_k(models)[k]
+    best = km.best_per_k(models).get(k)
+    if best is None:  # no complete rows: a label table without rows
+        return km.assign_clusters(points, "customer_id", FEATURES, np.zeros((1, len(FEATURES)))), None
     return km.assign_clusters(points, "customer_id", FEATURES, best.centroids), best
 
 
@@ -235,20 +237,25 @@ def rfm_kmeans(spark: SparkSession, data_dir: str, k: int = 4, trials: int = 10,
     return labels
 
 
+QUALITY_SCHEMA = ("k int, n bigint, wcss double, wcss_mean double, elbow double, silhouette double, "
+                  "calinski_harabasz double, davies_bouldin double")
+
+
 def cluster_quality_table(spark: SparkSession, points: DataFrame, clustering: DataFrame) -> DataFrame:
     q = cluster_quality(points, "customer_id", FEATURES, clustering)
     return spark.createDataFrame(
         [(q["k"], q["n"], q["wcss"], q["wcss_mean"], q["elbow"], q["silhouette"],
           q["calinski_harabasz"], q["davies_bouldin"])],
-        "k int, n bigint, wcss double, wcss_mean double, elbow double, silhouette double, "
-        "calinski_harabasz double, davies_bouldin double")
+        QUALITY_SCHEMA)
 
 
 def rfm_cluster_quality(spark: SparkSession, data_dir: str, k: int = 4, trials: int = 10,
                         seed: int = 20240101) -> DataFrame:
     """Quality values of the default k-means clustering of scaled RFM features."""
     points = complete_points(rfm_scaled_features(spark, data_dir)).cache()
-    labels, _ = kmeans_customers(points, k, trials, seed)
+    labels, model = kmeans_customers(points, k, trials, seed)
+    if model is None:
+        return spark.createDataFrame([], QUALITY_SCHEMA)
     return cluster_quality_table(spark, points, labels)
 
 
