@@ -268,19 +268,22 @@ def sweep_k(spark: SparkSession, points: DataFrame, ks=range(2, 11), trials: int
     from a single pass over the points.  With ``test_points`` (held-out rows
     with the same features) each k's best model also labels those rows by
     its nearest centre, and their quality values are added as ``test_*``
-    columns (cluster means of the held-out rows as centres).
+    columns (cluster means of the held-out rows as centres).  Without points
+    the table has no rows.
     """
     ks = list(ks)
+    schema = ("k int, effective_k int, n bigint, best_trial int, iterations int, "
+              "converged boolean, wcss double, wcss_mean double, elbow double, "
+              "silhouette double, calinski_harabasz double, davies_bouldin double")
+    if test_points is not None:
+        schema += ", " + ", ".join(f"test_{c} {t}" for c, t in _HELD_OUT_COLS)
     models = km.fit_kmeans(points, "customer_id", FEATURES, ks, trials, seed, max_iter)
     best = km.best_per_k(models)
-    label_cols, labels_of, assigned = [], {}, points
-    for k in ks:
-        C = best[k].centroids
-        col = f"_k{k}"
-        label_cols.append(col)
-        labels_of[col] = (lambda C: lambda xyz: km.nearest(xyz, C)[0])(C)
-        assigned = assigned.withColumn(col, _cluster_expr(C))
-    sil, exact = silhouettes(assigned, FEATURES, label_cols, labels_of)
+    if not best:  # no complete rows
+        return spark.createDataFrame([], f"{schema}, suggested boolean")
+    label_cols = [f"_k{k}" for k in ks]
+    assigned = points.withColumns({col: _cluster_expr(best[k].centroids) for k, col in zip(ks, label_cols)})
+    sil = silhouettes(assigned, FEATURES, label_cols)
     # Centre-based sums of every k in one pass: each point contributes one
     # (k, cluster, squared distance) entry per k, reduced map-side.
     per_k = F.explode(F.array(*[
@@ -298,16 +301,11 @@ def sweep_k(spark: SparkSession, points: DataFrame, ks=range(2, 11), trials: int
         q = centre_measures(np.array([r["n"] for r in stats], float), C,
                             np.array([r["sse"] for r in stats]), np.array([r["s"] for r in stats]))
         rows.append((k, len(C), q["n"], m.trial, m.iterations, m.converged, q["wcss"], q["wcss_mean"],
-                     q["elbow"], sil[i], q["calinski_harabasz"], q["davies_bouldin"], exact))
-    schema = ("k int, effective_k int, n bigint, best_trial int, iterations int, "
-              "converged boolean, wcss double, wcss_mean double, elbow double, "
-              "silhouette double, calinski_harabasz double, davies_bouldin double, "
-              "silhouette_exact boolean")
+                     q["elbow"], sil[i], q["calinski_harabasz"], q["davies_bouldin"]))
     best_k = max((r for r in rows if r[9] is not None), key=lambda r: (r[9], -r[0]), default=None)
     if test_points is not None:
         held = test_points.select("customer_id", *FEATURES).cache()
         rows = [r + _held_out_quality(held, best[r[0]].centroids) for r in rows]
-        schema += ", " + ", ".join(f"test_{c} {t}" for c, t in _HELD_OUT_COLS)
     out = spark.createDataFrame(rows, schema)
     return out.withColumn("suggested", F.col("k") == F.lit(best_k[0] if best_k else -1))
 
