@@ -51,10 +51,5 @@ def month_start(d: Column) -> Column:
 
 def days_since(ts: Column, anchor: str) -> Column:
     """Signed fractional days from ``anchor`` (``'YYYY-MM-DD hh:mm:ss'``) to ``ts``."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{anchor}', {_sql(ts)})")
+    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(anchor)), ts)
     return micros.cast("double") / F.lit(86_400_000_000.0)
-
-
-def _sql(c: Column) -> str:
-    # Column objects carry their SQL text; used to embed them in expr().
-    return c._jc.toString()

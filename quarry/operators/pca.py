@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 
 def fixed_sign(v: np.ndarray) -> np.ndarray:
-    """Flip a loading so that its largest-magnitude entry (first on ties) is positive."""
-    i = int(np.argmax(np.abs(v)))
-    return -v if v[i] < 0 else v
+    """Flip each row so that its largest-magnitude entry (first on ties) is positive."""
+    largest = np.take_along_axis(v, np.abs(v).argmax(axis=1)[:, None], axis=1)
+    return np.where(largest < 0, -v, v)
 
 
 def grouped_pca(df: DataFrame, keys: Sequence[str], columns: Sequence[str], min_rows: int = 2) -> DataFrame:
@@ -48,20 +48,17 @@ def grouped_pca(df: DataFrame, keys: Sequence[str], columns: Sequence[str], min_
 
     def eig(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in it:
-            out = []
-            for _, r in pdf.iterrows():
-                cov = np.zeros((p, p))
-                for i in range(p):
-                    for j in range(i, p):
-                        cov[i, j] = cov[j, i] = r[f"_c{i}_{j}"]
-                vals, vecs = np.linalg.eigh(cov)
-                order = np.argsort(-vals, kind="stable")
-                vals, vecs = vals[order], vecs[:, order]
-                out.append({**{k: r[k] for k in keys}, "n": int(r["n"]),
-                            "mean": [float(r[f"_m{i}"]) for i in range(p)],
-                            "eigenvalues": [float(max(v, 0.0)) for v in vals],
-                            "loading1": fixed_sign(vecs[:, 0]).tolist()})
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            cov = np.zeros((len(pdf), p, p))
+            for i in range(p):
+                for j in range(i, p):
+                    cov[:, i, j] = cov[:, j, i] = pdf[f"_c{i}_{j}"]
+            vals, vecs = np.linalg.eigh(cov)
+            order = np.argsort(-vals, axis=1, kind="stable")
+            first = np.take_along_axis(vecs, order[:, None, :1], axis=2)[:, :, 0]
+            yield pdf[[f.name for f in key_fields]].assign(
+                n=pdf["n"], mean=pdf[[f"_m{i}" for i in range(p)]].to_numpy(float).tolist(),
+                eigenvalues=np.maximum(np.take_along_axis(vals, order, axis=1), 0.0).tolist(),
+                loading1=fixed_sign(first).tolist())
 
     return stats.mapInPandas(eig, schema)
 

@@ -15,7 +15,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
                    count_col: str | None = None) -> DataFrame:
     """Keep, per key, the row with the greatest ``order_col``.
 
-    One hash aggregation with map-side partial ``max_by``: copies of a hot key
+    One aggregation with map-side partial ``max_by``: copies of a hot key
     collapse inside each task before the shuffle, so a key holding a large
     share of the rows never lands whole in one task.  Rows equal in the key
     and ``order_col`` must be copies.  ``count_col`` adds the number of
@@ -24,7 +24,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     payload = [c for c in df.columns if c not in keys]
     aggs = [F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(order_col)).alias("_latest")]
     if count_col:
-        aggs.append(F.count_distinct(order_col).cast("int").alias(count_col))
+        aggs.append(F.size(F.collect_set(order_col)).alias(count_col))
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in payload]
     if count_col:

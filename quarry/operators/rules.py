@@ -1,9 +1,9 @@
 """Association rules: frequent item sets, rules with lift, class rules,
 redundancy pruning and rule-based prediction.
 
-Transactions are short arrays of ``attribute=value`` items.  Item sets are
-counted by exploding each transaction into its non-empty subsets and one
-grouped count (map-side combine), which is exact; for wide transactions the
+Transactions are short arrays of ``attribute=value`` items.  Equal transactions
+are counted first; item sets are then counted by exploding each distinct one
+into its non-empty subsets, which is exact; for wide transactions the
 MLlib FP-growth miner is used instead.  Rule matching is an equi-join between
 the subsets of a row's items and the rule antecedents, never a theta join.
 """
@@ -26,13 +26,14 @@ def frequent_itemsets(transactions: DataFrame, items_col: str = "items", min_cou
     Columns: itemset (sorted), size, n, support (n over all transactions).
     """
     tx = transactions.select(F.array_sort(F.array_distinct(F.col(items_col))).alias("items"))
-    stats = tx.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
-    total, width = stats["n"], stats["w"] or 0
+    alike = tx.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    stats = alike.agg(F.sum("n").alias("n"), F.max(F.size("items")).alias("w")).first()
+    total, width = stats["n"] or 0, stats["w"] or 0
     if total == 0:
         return tx.sparkSession.createDataFrame([], "itemset array<string>, size int, n bigint, support double")
     if width <= MAX_EXPLODE_WIDTH:
-        counted = (tx.select(F.explode(nonempty_subsets(F.col("items"))).alias("itemset"))
-                   .groupBy("itemset").agg(F.count(F.lit(1)).alias("n")))
+        counted = (alike.select("n", F.explode(nonempty_subsets(F.col("items"))).alias("itemset"))
+                   .groupBy("itemset").agg(F.sum("n").alias("n")))
     else:
         from pyspark.ml.fpm import FPGrowth
         # minSupport slightly below m/N so sets seen exactly m times survive rounding.
@@ -106,20 +107,21 @@ def prune_rules(ranked: DataFrame) -> DataFrame:
     return kept.withColumn("rule_no", num).withColumn("rule_id", F.concat(F.col("class"), F.col("rule_no").cast("string")))
 
 
-def match_rules(rows: DataFrame, rules: DataFrame, key: str, items_col: str = "items") -> DataFrame:
-    """(key, rule) pairs where the rule's antecedent is contained in the row's items."""
-    subsets = rows.select(key, F.explode(nonempty_subsets(F.col(items_col))).alias("antecedent"))
+def match_rules(rows: DataFrame, rules: DataFrame, items_col: str = "items") -> DataFrame:
+    """Each distinct item set of ``rows`` with ``n_rows``, the rows that have it, and
+    each rule whose antecedent it contains."""
+    sets = rows.groupBy(items_col).agg(F.count(F.lit(1)).alias("n_rows"))
+    subsets = sets.select("*", F.explode(nonempty_subsets(F.col(items_col))).alias("antecedent"))
     return subsets.join(broadcast_if_small(rules), "antecedent")
 
 
-def predict_by_rules(rows: DataFrame, rules: DataFrame, key: str, class_order: list[str],
-                     items_col: str = "items") -> DataFrame:
+def predict_by_rules(rows: DataFrame, rules: DataFrame, class_order: list[str], items_col: str = "items") -> DataFrame:
     """The deciding rule per row: highest confidence, then class priority, then
     lower rule number; rows without a matching rule get nulls."""
     prio = F.create_map(*[x for i, c in enumerate(class_order) for x in (F.lit(c), F.lit(-i))])
-    hits = match_rules(rows, rules.select("antecedent", "rule_id", "class", "confidence", "rule_no"), key, items_col)
-    best = hits.groupBy(key).agg(F.max_by(F.struct("rule_id", "class"),
-                                          F.struct(F.col("confidence"), prio[F.col("class")], -F.col("rule_no")))
-                                 .alias("_b"))
-    return rows.join(best, key, "left").select("*", F.col("_b.rule_id").alias("rule_id"),
-                                               F.col("_b.class").alias("pred_class")).drop("_b")
+    hits = match_rules(rows, rules.select("antecedent", "rule_id", "class", "confidence", "rule_no"), items_col)
+    best = hits.groupBy(items_col).agg(F.max_by(F.struct("rule_id", "class"),
+                                                F.struct(F.col("confidence"), prio[F.col("class")], -F.col("rule_no")))
+                                       .alias("_b"))
+    return rows.join(broadcast_if_small(best), items_col, "left").select(
+        *rows.columns, F.col("_b.rule_id").alias("rule_id"), F.col("_b.class").alias("pred_class"))

@@ -24,13 +24,14 @@ def char_counts(names: DataFrame, lower: bool = False) -> DataFrame:
     """(name_id, char, count) over the code points of each whole name.
 
     ``(?s).`` matches one code point (a surrogate pair counts once), blanks
-    and hyphens included; the per-name explode is bounded by the name's own
-    length and the count is a grouped aggregation.
+    and hyphens included. ``name_id`` is unique, so each row counts its own
+    characters and nothing is shuffled.
     """
     text = F.lower(F.col("first_name")) if lower else F.col("first_name")
-    chars = names.where(F.col("first_name").isNotNull()) \
-        .select("name_id", F.explode(F.regexp_extract_all(text, F.lit("(?s)."), 0)).alias("char"))
-    return chars.groupBy("name_id", "char").agg(F.count(F.lit(1)).alias("count"))
+    distinct = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), 0))
+    count = lambda char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+    return names.where(F.col("first_name").isNotNull()).select("name_id", F.inline(F.transform(
+        distinct, lambda char: F.struct(char.alias("char"), count(char).cast("long").alias("count")))))
 
 
 def training_rows(names: DataFrame) -> DataFrame:

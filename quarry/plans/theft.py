@@ -149,7 +149,7 @@ def theft_arrest_rules(spark: SparkSession, data_dir: str, min_count: int = 5) -
 
 def predict(items: DataFrame, rules: DataFrame) -> DataFrame:
     test = items.where(F.col("split") == "test").select("report_id", "items", "arrest")
-    pred = R.predict_by_rules(test, rules, "report_id", list(ARREST_CLASSES))
+    pred = R.predict_by_rules(test, rules, list(ARREST_CLASSES))
     return pred.select("report_id", F.col("arrest").alias("actual"),
                        F.when(F.col("pred_class") == "T", True).when(F.col("pred_class") == "F", False)
                        .alias("predicted"), "rule_id")
@@ -163,19 +163,16 @@ def theft_rule_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate(pred: DataFrame) -> DataFrame:
     """Counts over the full actual x predicted grid with accuracy among
     predicted rows and the abstention share."""
-    spark = pred.sparkSession
-    counts = pred.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame([(a, p) for a in (True, False) for p in (True, False, None)],
-                                 "actual boolean, predicted boolean")
-    full = grid.join(counts, grid["actual"].eqNullSafe(counts["actual"])
-                     & grid["predicted"].eqNullSafe(counts["predicted"]), "left") \
-        .select(grid["actual"], grid["predicted"], F.coalesce(counts["n"], F.lit(0)).cast("long").alias("n"))
-    t = pred.agg(F.count(F.lit(1)).alias("all"), F.count("predicted").alias("pred"),
-                 F.count_if(F.col("predicted") == F.col("actual")).alias("ok")).first()
-    accuracy = t["ok"] / t["pred"] if t["pred"] else 0.0
-    abstain = (t["all"] - t["pred"]) / t["all"] if t["all"] else 0.0
-    return full.select("actual", "predicted", "n", F.lit(float(accuracy)).alias("accuracy"),
-                       F.lit(float(abstain)).alias("abstain_rate"))
+    counts = {(r["actual"], r["predicted"]): r["n"]
+              for r in pred.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    decided = sum(n for (_, p), n in counts.items() if p is not None)
+    right = sum(n for (a, p), n in counts.items() if p is not None and a == p)
+    accuracy = right / decided if decided else 0.0
+    abstain = (total - decided) / total if total else 0.0
+    return pred.sparkSession.createDataFrame(
+        [(a, p, counts.get((a, p), 0), accuracy, abstain) for a in (True, False) for p in (True, False, None)],
+        "actual boolean, predicted boolean, n bigint, accuracy double, abstain_rate double")
 
 
 def theft_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +182,8 @@ def theft_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def invocations(items: DataFrame, rules: DataFrame, top: int = 3) -> DataFrame:
     """Matches per surviving rule on test rows, the ``top`` most invoked per class."""
     test = items.where(F.col("split") == "test").select("report_id", "items")
-    hits = R.match_rules(test, rules.select("antecedent", "rule_id"), "report_id").groupBy("rule_id") \
-        .agg(F.count(F.lit(1)).alias("invocations"))
+    hits = R.match_rules(test, rules.select("antecedent", "rule_id")).groupBy("rule_id") \
+        .agg(F.sum("n_rows").alias("invocations"))
     full = rules.join(hits, "rule_id", "left").fillna(0, ["invocations"])
     w = Window.partitionBy("class").orderBy(F.desc("invocations"), "rule_no")
     return (full.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

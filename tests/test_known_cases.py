@@ -78,6 +78,27 @@ def test_itemset_seen_exactly_min_count_is_kept(spark):
     assert sets[("a",)] == 5 and sets[("a", "b")] == 5 and sets[("c",)] == 142
 
 
+def test_both_ways_of_mining_find_the_same_itemsets(spark, monkeypatch):
+    rows = [(["a", "b", "c"],)] * 4 + [(["a", "c"],)] * 3 + [(["b"],)] * 2 + [(["d", "d"],)]
+    tx = spark.createDataFrame(rows, "items array<string>")
+    mined = []
+    for width in (12, 1):
+        monkeypatch.setattr(R, "MAX_EXPLODE_WIDTH", width)
+        mined.append({tuple(r["itemset"]): (r["n"], r["support"]) for r in R.frequent_itemsets(tx, "items", 4).collect()})
+    assert mined[0] == mined[1] and mined[0]["a", "c"] == (7, 0.7) and len(mined[0]) == 7
+
+
+def test_each_row_gets_the_surest_rule_that_it_meets(spark):
+    rules = spark.createDataFrame([(["a"], "T1", "T", 0.8, 1), (["a", "b"], "F1", "F", 0.9, 1), (["b"], "T2", "T", 0.9, 2)],
+                                  "antecedent array<string>, rule_id string, class string, confidence double, rule_no int")
+    rows = spark.createDataFrame([(1, ["a"]), (2, ["a", "b"]), (3, ["a", "b"]), (4, ["c"]), (5, None)], "id int, items array<string>")
+    got = R.predict_by_rules(rows, rules, ["T", "F"])
+    assert got.columns == ["id", "items", "rule_id", "pred_class"]
+    assert {r["id"]: r["rule_id"] for r in got.collect()} == {1: "T1", 2: "T2", 3: "T2", 4: None, 5: None}
+    hits = R.match_rules(rows, rules).groupBy("rule_id").agg(F.sum("n_rows")).collect()
+    assert dict(hits) == {"T1": 3, "F1": 2, "T2": 2}
+
+
 def test_pruning_drops_the_more_general_rule(spark):
     rules = spark.createDataFrame(
         [(["a", "b"], ["T"], 0.9), (["a"], ["T"], 0.8), (["a", "c"], ["T"], 0.7)],
