@@ -10,15 +10,19 @@ Inverse document frequencies are counted over all documents.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,49 +41,71 @@ QUERY_TERMS = 24
 CLOSE = 0.2
 K1, B = 1.2, 0.75
 #: Characters that part words for Python but not for tokenizers.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPACE = "[\x1c-\x1f]"
 
 
 class WordIds(dict):
-    """Token ids of each word as bytes of unsigned 32-bit integers. Words are
-    tokenized once, many at a time; it starts anew at ``limit`` words."""
+    """Token ids of each word as bytes of unsigned 32-bit integers.
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_200_000):
+    The tokenizer first splits a lower-case text by a pattern. A word, such as
+    one with a full stop, is put together from these parts, and each part is
+    tokenized once. It starts anew when it holds ``limit`` words and parts.
+    """
+
+    def __init__(self, tokenizer: str, limit: int = 1_200_000):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+        self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
+        split = json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]
+        self.parts = regex.compile(split["pattern"]["Regex"]).findall
+        marks = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([_ODD_SPACE, *map(re.escape, marks)])).search
 
     def learn(self, words: set[str]) -> None:
-        """Add new words. A comma or full stop after a word is a token of its own,
-        so what stands before it is tokenized, once for all such words."""
-        new = [w for w in words if w not in self]
+        """Add new words, many at a time."""
+        new = words - self.keys()
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = list(words)
-        ended = {w: w[:-1] for w in new if w[-1] in ",." and w[:-1].isalpha()}
-        self._tokenize(list(({w for w in new if w not in ended} | {*ended.values(), ",", "."}) - self.keys()))
-        self.update((w, self[plain] + self[w[-1]]) for w, plain in ended.items())
-
-    def _tokenize(self, words: list[str]) -> None:
-        """White space always parts tokens, so many words can share a call."""
-        for at in range(0, len(words), 2000):
-            some = words[at : at + 2000]
+            new = words
+        parts = {w: self.parts(w) for w in new if not w.isalpha()}
+        self._tokenize({x for found in [new - parts.keys(), *parts.values()] for x in found} - self.keys())
+        self.update((w, b"".join(map(self.__getitem__, found))) for w, found in parts.items())
+
+    def _tokenize(self, parts: set[str]) -> None:
+        """Printable ASCII goes to the model as it is. The other parts share calls,
+        many at a time, as white space always parts tokens."""
+        plain = {x for x in parts if x.isascii() and x.isprintable()}
+        model = self.tokenizer.model
+        self.update((x, array("I", [t.id for t in model.tokenize(x)]).tobytes()) for x in plain)
+        others = list(parts - plain)
+        for at in range(0, len(others), 2000):
+            some = others[at : at + 2000]
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             cuts = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
             self.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:], strict=False))
 
-    def of(self, text: str) -> np.ndarray:
-        """Ids of a text, followed by the end mark."""
-        if _ODD_SPACE.search(text):
-            return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END], "<u4")
-        return np.frombuffer(b"".join([*map(self.__getitem__, text.split()), END.to_bytes(4, "little")]), "<u4")
+    def of(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text, followed by the end mark."""
+        plain = [None if self.whole(t) else lower_case(t) for t in texts]
+        self.learn({w for t in plain if t for w in t.split()})
+        for text, lower in zip(texts, plain, strict=True):
+            if lower is None:
+                yield np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END], "<u4")
+            else:
+                yield np.frombuffer(b"".join([*map(self.__getitem__, lower.split()), END.to_bytes(4, "little")]), "<u4")
+
+
+def lower_case(text: str) -> str:
+    """Composed characters in lower case, each by itself: a sigma that ends a
+    word is no special case for tokenizers."""
+    return unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}").lower()
 
 
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer: str) -> WordIds:
     """One per Python worker, so that tasks share what it knows."""
-    return WordIds(Tokenizer.from_str(tokenizer))
+    return WordIds(tokenizer)
 
 
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -88,12 +114,8 @@ def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batch: pa.RecordBatch) -> dict:
-        known = _word_ids(shared.value)
-        texts = [x.decode() for x in utf8(batch)]
-        known.learn({w for t in texts for w in t.split()})
         sizes, sums, terms, counts, places = [], [], [], [], []
-        for text in texts:
-            ids = known.of(text)
+        for ids in _word_ids(shared.value).of([x.decode() for x in utf8(batch)]):
             sizes.append(len(ids))
             sums.append([zlib.crc32(ids[i : i + WINDOW].tobytes()) for i in range(0, len(ids), WINDOW)])
             distinct, n = np.unique(ids, return_counts=True)
@@ -167,8 +189,9 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     Null and empty texts are a single end mark. Repeated rows are packed each by
     itself. Every token lies in exactly one piece, and columns but doc_id and
-    text are ignored. ``tokenizer_file`` is a tokenizers file with at most 65,536
-    ids; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    text are ignored. ``tokenizer_file`` is a tokenizers file that lower-cases
+    texts, splits them by a pattern and has at most 65,536 ids; by default
+    word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokens = cut_lineage(tokenized(docs, file.read()))

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions on small rows, odd ones included."""
 
+import os
 import re
 import zlib
 
@@ -204,3 +205,14 @@ def test_ftrl_learns_a_separable_rule():
         model.learn(np.array([1, 2]), np.ones(2), 0)
     w = model.weights()
     assert w[0] > 0 > w[1]
+
+
+def test_token_ids_equal_the_tokenizers():
+    """Odd spaces, marks of the tokenizer, sigmas, marks that compose and symbols."""
+    file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    with open(file, encoding="utf-8") as text:
+        known = packing.WordIds(text.read(), limit=20)
+    tokenizer = Tokenizer.from_file(file)
+    texts = ["", "ΟΔΟΣ Σ. ΑΣ!", "İstanbul été É", "a<|endoftext|>b A", "don't DON'T it's'll ''s", "a\x1cb a\x85b", "x²½Ⅷ_a1b22", "日本語 😀!'s", "Words, words. WORDS!!"]
+    for text, ids in zip(texts, known.of(texts), strict=True):
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END]
