@@ -22,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -52,7 +53,7 @@ class WordIds(dict):
     tokenized once. It starts anew when it holds ``limit`` words and parts.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 1_200_000):
+    def __init__(self, tokenizer: str, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         split = json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]
@@ -88,12 +89,20 @@ class WordIds(dict):
     def of(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, followed by the end mark."""
         plain = [None if self.whole(t) else lower_case(t) for t in texts]
-        self.learn({w for t in plain if t for w in t.split()})
-        for text, lower in zip(texts, plain, strict=True):
-            if lower is None:
-                yield np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END], "<u4")
-            else:
-                yield np.frombuffer(b"".join([*map(self.__getitem__, lower.split()), END.to_bytes(4, "little")]), "<u4")
+        split = pc.utf8_split_whitespace(pa.array(plain, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn(set(distinct))
+        found = [self[w] for w in distinct]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        ends = np.cumsum(size[word])
+        # Each token's place among the ids of the distinct words.
+        shift = (np.cumsum(size) - size)[word] - (ends - size[word])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, size[word]) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.append(0, ends)[np.cumsum([0, *pc.fill_null(pc.list_value_length(split), 0).to_pylist()])]
+        for text, lower, start, end in zip(texts, plain, cuts, cuts[1:], strict=False):
+            yield np.append(ids[start:end] if lower is not None else self.tokenizer.encode(text, add_special_tokens=False).ids, END).astype("<u4")
 
 
 def lower_case(text: str) -> str:
@@ -219,6 +228,7 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pieces, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _word_ids.cache_clear()  # this worker may have tokenized before
         sequences, rows = count(TaskContext.get().partitionId() << 36), []
         for batch in batches:
             rows += batch.to_pylist()
