@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import unicodedata
 import zlib
 from array import array
@@ -42,7 +41,7 @@ QUERY_TERMS = 24
 CLOSE = 0.2
 K1, B = 1.2, 0.75
 #: Characters that part words for Python but not for tokenizers.
-_ODD_SPACE = "[\x1c-\x1f]"
+_ODD_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class WordIds(dict):
@@ -58,8 +57,8 @@ class WordIds(dict):
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         split = json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]
         self.parts = regex.compile(split["pattern"]["Regex"]).findall
-        marks = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([_ODD_SPACE, *map(re.escape, marks)])).search
+        #: A text with any of these is tokenized as a whole.
+        self.odd = [*_ODD_SPACE, *(x.content for x in self.tokenizer.get_added_tokens_decoder().values())]
 
     def learn(self, words: set[str]) -> None:
         """Add new words, many at a time."""
@@ -88,7 +87,7 @@ class WordIds(dict):
 
     def of(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, followed by the end mark."""
-        plain = [None if self.whole(t) else lower_case(t) for t in texts]
+        plain = [None if any(x in t for x in self.odd) else lower_case(t) for t in texts]
         split = pc.utf8_split_whitespace(pa.array(plain, pa.large_string()))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
@@ -96,10 +95,11 @@ class WordIds(dict):
         found = [self[w] for w in distinct]
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         word = words.indices.to_numpy()
-        ends = np.cumsum(size[word])
+        n = size[word]
+        ends = np.cumsum(n)
         # Each token's place among the ids of the distinct words.
-        shift = (np.cumsum(size) - size)[word] - (ends - size[word])
-        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, size[word]) + np.arange(ends[-1] if len(ends) else 0)]
+        shift = (np.cumsum(size) - size)[word] - (ends - n)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, n) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.append(0, ends)[np.cumsum([0, *pc.fill_null(pc.list_value_length(split), 0).to_pylist()])]
         for text, lower, start, end in zip(texts, plain, cuts, cuts[1:], strict=False):
             yield np.append(ids[start:end] if lower is not None else self.tokenizer.encode(text, add_special_tokens=False).ids, END).astype("<u4")
@@ -127,8 +127,8 @@ def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
         for ids in _word_ids(shared.value).of([x.decode() for x in utf8(batch)]):
             sizes.append(len(ids))
             sums.append([zlib.crc32(ids[i : i + WINDOW].tobytes()) for i in range(0, len(ids), WINDOW)])
-            distinct, n = np.unique(ids, return_counts=True)
-            terms.append(distinct.astype("<u2").tobytes())
+            distinct, n = np.unique(ids.astype("<u2"), return_counts=True)
+            terms.append(distinct.tobytes())
             counts.append(np.minimum(n, 255).astype(np.uint8).tobytes())
             places.append(int((distinct * np.uint32(0x9E3779B1) >> np.uint32(4)).min()))
         return {"doc_id": batch.column("doc_id"), "n": sizes, "sums": sums, "terms": terms, "counts": counts, "place": places}
