@@ -444,3 +444,38 @@ def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | Non
     cluster_score_profile(spark.read.parquet(f"{out}/clusters"), spark.read.parquet(f"{out}/customer_scores")) \
         .write.mode("overwrite").parquet(f"{out}/cluster_profile")
     return spark.read.parquet(f"{out}/cluster_profile")
+
+
+# ---------------------------------------------------------------- migration between periods
+
+def period_scores(tx: DataFrame, split: str) -> DataFrame:
+    """Each customer's scores before ``split`` and from then on, by the cuts of
+    each period; 0 in a period without transactions."""
+    names = [f"{short}_score" for _, _, short in METRICS]
+    parts = []
+    for period, inside in (("from", F.col("transaction_date") < F.lit(split).cast("timestamp_ntz")),
+                           ("to", F.col("transaction_date") >= F.lit(split).cast("timestamp_ntz"))):
+        metrics = rfm_from_transactions(tx.where(inside))
+        scored = score_customers(metrics, quintile_cuts(metrics))
+        parts.append(scored.select("customer_id", *[(F.col(c) if period == p else F.lit(0)).alias(f"{p}_{c}")
+                                                    for p in ("from", "to") for c in names]))
+    return parts[0].unionByName(parts[1]).groupBy("customer_id").agg(
+        *[F.max(c).alias(c) for c in parts[0].columns if c != "customer_id"])
+
+
+def score_migration(scores: DataFrame) -> DataFrame:
+    """Customers per metric, earlier and later score, with their share of the
+    earlier score's customers."""
+    moves = F.array(*[F.struct(F.lit(short.upper()).alias("metric"), F.col(f"from_{short}_score").alias("from_score"),
+                               F.col(f"to_{short}_score").alias("to_score")) for _, _, short in METRICS])
+    counts = scores.select(F.inline(moves)).groupBy("metric", "from_score", "to_score").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("metric", "from_score")))
+
+
+def rfm_score_migration(spark: SparkSession, data_dir: str, split: str = "2025-07-01 00:00:00",
+                        out_dir: str | None = None) -> DataFrame:
+    """Write every customer's scores in both periods; return how customers moved."""
+    path = f"{output_dir(spark, 'rfm_score_migration', out_dir)}/customer_scores"
+    tx = clean_transactions(read_table(spark, data_dir, "grocery_runs"))
+    period_scores(tx, split).write.mode("overwrite").parquet(path)
+    return score_migration(spark.read.parquet(path))

@@ -243,3 +243,41 @@ def theft_rule_classifier(spark: SparkSession, data_dir: str, out_dir: str | Non
                     F.coalesce("n_predicted", F.lit(0)).cast("long").alias("n_predicted"),
                     F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"),
                     F.lit(overall["accuracy"]).alias("accuracy"), F.lit(overall["abstain_rate"]).alias("abstain_rate")))
+
+
+# ---------------------------------------------------------------- guard plan
+
+def guard_plan(reports: DataFrame, year: int = RULE_YEAR, min_count: int = 5) -> DataFrame:
+    """Per district and retail location the watch whose thefts most rarely lead
+    to arrest, if that is at least as rare as in the whole district.
+
+    Reports are reduced to counts per district, location and watch first, so the
+    windows run over that small table. Whether a watch qualifies is decided on
+    whole numbers.
+    """
+    kept = reports.where((F.col("year") == year) & F.col("location").isin(*RETAIL_LOCATIONS))
+    counts = (kept.groupBy("district", "location", hour_label(F.hour("occurred_at")).alias("watch"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("arrest")).alias("n_no_arrest")))
+    district = Window.partitionBy("district")
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    rated = (counts.withColumn("all_n", F.sum("n").over(district))
+             .withColumn("all_no_arrest", F.sum("n_no_arrest").over(district))
+             .where((F.col("n_no_arrest") >= min_count)
+                    & (exact("n_no_arrest") * exact("all_n") >= exact("all_no_arrest") * exact("n")))
+             .withColumn("confidence", F.col("n_no_arrest") / F.col("n"))
+             .withColumn("lift", F.col("confidence") / (F.col("all_no_arrest") / F.col("all_n"))))
+    best = F.min(F.struct((-F.col("confidence")).alias("order"), (-F.col("n")).alias("larger"), "watch",
+                          "n", "n_no_arrest", "confidence", "lift")).alias("best")
+    return (rated.groupBy("district", "location").agg(best)
+            .select("district", "location", *[f"best.{c}" for c in ("watch", "n", "n_no_arrest", "confidence", "lift")]))
+
+
+def theft_guard_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the watch to guard for every district and kind of store."""
+    latest = latest_reports(read_table(spark, data_dir, "theft_reports"),
+                            ["date", "year", "location_description", "district", "arrest"])
+    reports = latest.select("year", "district", "arrest", clean_location(F.col("location_description")).alias("location"),
+                            parse_local_timestamp(F.col("date")).alias("occurred_at"))
+    path = f"{output_dir(spark, 'theft_guard_plan', out_dir)}/plan"
+    guard_plan(reports).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
