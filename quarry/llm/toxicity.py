@@ -55,8 +55,9 @@ LOOKALIKE, REPEAT, SEPARATOR, DIGIT = -3.0, -2.0, -2.0, -3.0
 SYMBOLS = 27
 ORDER = 4
 _CODES = bytes(0 if not chr(c).isascii() or not chr(c).isalpha() else (c | 32) - 96 for c in range(256))
-_DISGUISED = re.compile(r"[a-z][0-9@$!|+*]+[a-z]|^[0-9@$!|+*][a-z]|([a-z])\1\1|[a-z]([^a-z])[a-z]\2[a-z]\b")
-_SPELT = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+#: A letter beside a look-alike, twice, or parted by separators from another character.
+_DISGUISED = re.compile(r"[a-z][0-9@$!|+*]|[0-9@$!|+*][a-z]|([a-z])\1|[a-z][^\w@$!|+*]+[0-9]|[a-z][\W_]+[a-z]|[0-9@$!|+*][\W_]+[a-z]")
+_SPELT = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 _EDGES = "\"#%&'()*,-./:;<=>?[\\]^_`{}~"
 
 
@@ -87,8 +88,9 @@ def letter_model(counts: DataFrame) -> np.ndarray:
     return np.log(p).ravel()
 
 
-def restore(seen: str, model: np.ndarray) -> str:
-    """The likeliest reading of lower-case ``seen``; words are parted by spaces."""
+def restore(seen: str, model: np.ndarray, as_letters: bool = False) -> str:
+    """The likeliest reading of lower-case ``seen``; words are parted by spaces.
+    With ``as_letters`` every look-alike stands for a letter."""
     size = SYMBOLS ** (ORDER - 1)
     paths = {(0, ""): (0.0, None)}  # (context, last letter) -> log-probability, letters as a linked list
     for c in f"{seen} ":
@@ -106,7 +108,7 @@ def restore(seen: str, model: np.ndarray) -> str:
                 add(gram % size, x, score + cost + model[gram], (letters, x))
             if letter and c == last:
                 add(context, last, score + REPEAT, letters)
-            if not letter:
+            if not letter and not (as_letters and c in LOOKALIKES):
                 add(context, last, score + SEPARATOR, letters) if last and c.isascii() else None
                 gram = context * SYMBOLS
                 add(gram % size, "", score + DIGIT * c.isdigit() + model[gram], (letters, c if c.isalnum() else " "))
@@ -133,6 +135,8 @@ class RestoredWords(dict):
         readings = [word.strip("!$+|@")]
         if _DISGUISED.search(word):
             readings += restore(word, self.model).split()
+            if not LOOKALIKES.keys().isdisjoint(word):  # at a word's end they are likelier passed over
+                readings += restore(word, self.model, as_letters=True).split()
         ids = {xxhash.xxh3_64_intdigest(x) >> 1 for r in readings if r for x in (r, *(f"{r[:k]}-" for k in STEMS if k < len(r)))}
         value = self[seen] = tuple(ids if self.weights is None else ids & self.weights.keys())
         return value

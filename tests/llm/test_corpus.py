@@ -185,6 +185,16 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restore(x, model) for x in ("1d10t", "i.d.i.o.t", "idiiiot", "cl0wn")] == ["idiot", "idiot", "idiot", "clown"]
 
 
+def test_all_disguises_lead_to_the_word(spark):
+    docs = spark.createDataFrame([("an idiot is an idiot and an ass is worthless " * 20,)], "text string")
+    words = toxicity.RestoredWords(toxicity.letter_model(toxicity.count_letters(docs)))
+    # Disguised words, made up for the test.
+    seen = {"ass": ["a55", "a$$"], "worthless": ["worthle55"], "idiot": ["idio7", "iddiioott", "1 d 1 0 t", "1.d.1.0.t", "i  d  i  o  t", "i\td\ti\to\tt"]}
+    for word, disguises in seen.items():
+        for x in disguises:
+            assert words.of(word) <= words.of(f"you {x}"), x
+
+
 @pytest.mark.parametrize("scores, target, marks", [(toxicity.toxicity_scores, "toxic", ("vile", "kind")), (quality_classifier.quality_scores, "quality", ("good prose.", "|%%% |"))])
 def test_held_out_rows_are_scored_right(spark, scores, target, marks):
     rng = np.random.default_rng(0)
