@@ -2,7 +2,8 @@
 
 Text that repeats itself compresses far better than prose, and random or
 encoded data hardly compresses. Both show in the zstandard ratio (bytes before
-by bytes after) of the whole text and of fixed chunks of it. Short texts
+by bytes after) of the whole text and of fixed chunks of it, the last of which may
+be shorter. Short texts
 compress less than long ones, so the accepted band depends on the length.
 """
 
@@ -52,8 +53,8 @@ def measure(text: bytes, n_chars: int, packer: zstandard.ZstdCompressor, bands:
     repeats = repeated_words(words)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     packed = len(packer.compress(text))
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(_outside(CHUNK_BYTES, len(packer.compress(x)), bands) for x in chunks)
+    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
+    bad = sum(_outside(len(x), len(packer.compress(x)), bands) for x in chunks)
     kept = not failed and not _outside(len(text), packed, bands) and bad <= BAD_CHUNKS * len(chunks)
     return (
         len(words),

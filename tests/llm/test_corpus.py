@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions on small rows, odd ones included."""
 
+import base64
 import os
 import re
 import zlib
@@ -172,6 +173,18 @@ def test_quality_rules(docs, empty):
     assert quality_rules.quality_measures(empty).count() == 0
 
 
+def test_encoded_data_at_the_end_of_a_text_is_found(spark):
+    rng = np.random.default_rng(0)
+    prose = " ".join("".join(rng.choice(list("etaoinshrdlu"), 5)) for _ in range(60))
+    prose = " ".join(rng.permutation(prose.split() * 9))[: quality_rules.CHUNK_BYTES]
+    # Made-up encoded data.
+    encoded = base64.b64encode(rng.bytes(1200)).decode()
+    rows = spark.createDataFrame([(0, prose), (1, f"{prose}{encoded}")], "doc_id long, text string")
+    found = {r.doc_id: r for r in quality_rules.quality_measures(rows).collect()}
+    assert (found[0].n_chunks, found[0].n_bad_chunks, found[0].kept) == (1, 0, True)
+    assert (found[1].n_chunks, found[1].n_bad_chunks, found[1].kept) == (2, 1, False)
+
+
 def test_main_text():
     tree = main_text.trained_tree()
     page = "<nav><a href=/>Home</a></nav><article><h1>Fish &amp;\n chips</h1><p>Good<b>!</b><p>Eat.<script>x='</p>'</script></article><footer>&copy; us</footer>"
