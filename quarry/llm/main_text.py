@@ -48,27 +48,57 @@ class Block(NamedTuple):
     part: int
 
 
-def _part(tag: str, attributes: str, within: int) -> int:
-    if within < 0 or tag in OUTSIDE or tag == "header" and not within:
-        return -1
-    if attributes:
-        names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-        if names & OUTSIDE_HINTS or "header" in names and not within or _HIDDEN.search(attributes):
+class Part:
+    """An element that can hold blocks. One that wraps the article takes no hints:
+    ``class="has-sidebar"`` then tells of the page's layout."""
+
+    def __init__(self, tag: str, attributes: str, parent: Part | None):
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.wraps = tag in ("html", "body")
+
+    def place(self, within: int) -> int:
+        """1 inside the article, -1 outside, 0 unknown; ``within`` is the parent's place."""
+        if within < 0 or self.tag in OUTSIDE or self.tag == "header" and not within or _HIDDEN.search(self.attributes):
             return -1
-    return 1 if tag in ("article", "main") else within
+        if self.attributes and not self.wraps:
+            names = {w for m in _NAMES.findall(self.attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
+            if names & OUTSIDE_HINTS or "header" in names and not within:
+                return -1
+        return 1 if self.tag in ("article", "main") else within
+
+
+def _places(parts: list[Part]) -> dict[Part | None, int]:
+    """The place of each part; parents come before their children. The wrappers are
+    those of the first main element and of the first article (inside it, if there is
+    one): later articles can be comments or teasers, whose lists keep their hints."""
+    own = [p for p in parts if p.tag in ("article", "main") and p.place(0) > 0]
+    main = next((p for p in own if p.tag == "main"), None)
+    inside = {main}  # without a main element, None: the parent of the outermost parts
+    for part in parts:
+        if part.parent in inside:
+            inside.add(part)
+    article = next((p for p in own if p.tag == "article" and p in inside), None)
+    for part in (main, article):
+        while part := part and part.parent:
+            part.wraps = True
+    places: dict[Part | None, int] = {None: 0}
+    for part in parts:
+        places[part] = part.place(places[part.parent])
+    return places
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, white space made single spaces."""
-    blocks: list[Block] = []
-    parts: list[tuple[str, int]] = [("", 0)]
+    blocks: list[tuple[str, int, int, Part | None]] = []
+    parts: list[Part] = []
+    opened: list[Part] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
     def close() -> None:
         nonlocal linked
         if words := "".join(pieces).split():
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), parts[-1][1]))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), opened[-1] if opened else None))
         pieces.clear()
         linked = 0
 
@@ -89,13 +119,15 @@ def text_blocks(html: str) -> list[Block]:
         elif tag in BLOCKS or tag in PARTS:
             close()
             if tag in PARTS and not m[2]:
-                parts.append((tag, _part(tag, m[4], parts[-1][1])))
-            elif tag in PARTS and any(x == tag for x, _ in parts):
-                while parts.pop()[0] != tag:
+                opened.append(Part(tag, m[4], opened[-1] if opened else None))
+                parts.append(opened[-1])
+            elif tag in PARTS and any(x.tag == tag for x in opened):
+                while opened.pop().tag != tag:
                     pass
     read(len(html))
     close()
-    return blocks
+    places = _places(parts)
+    return [Block(*block, places[part]) for *block, part in blocks]
 
 
 def features(blocks: list[Block]) -> list[tuple[float, ...]]:

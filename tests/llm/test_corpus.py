@@ -192,6 +192,14 @@ def test_main_text():
     assert main_text.main_text("", tree) == main_text.main_text("<foo", tree) == ""
 
 
+def test_layout_classes_around_an_article_are_no_hints():
+    tree = main_text.trained_tree()
+    article = "<article><h1>Fish and chips</h1><p>Good!<p>Eat.</article>"
+    others = "<div class=comments><article><p>Nice page</article></div>"
+    for page in ("<body class='has-sidebar'>{}</body>", "<div class='no-comments'>{}</div>", "<html class=with-menu><main><div class='with-menu'>{}</div></main>"):
+        assert main_text.main_text(page.format(article) + others, tree) == "Fish and chips\nGood!\nEat."
+
+
 def test_disguised_words_are_restored(spark):
     docs = spark.createDataFrame([("an idiot is an idiot and a clown is a clown " * 20,)], "text string")
     model = toxicity.letter_model(toxicity.count_letters(docs))
