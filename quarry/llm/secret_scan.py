@@ -38,6 +38,8 @@ ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + LOWER[:6]),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + UPPER[:6]),
     (r"^(?=.*[2-7])(?=.*[A-Z])[2-7A-Z]+$", UPPER + "234567"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", DIGITS + LOWER),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", DIGITS + UPPER),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+$", UPPER + LOWER + DIGITS + "+/"),
 )
 #: Upper ends of the length classes, and the share of random tokens that may be

@@ -150,6 +150,13 @@ def test_secrets_by_pattern_and_by_randomness(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_keys_of_digits_and_one_case_are_found(spark):
+    # The keys are made up for the test.
+    keys = ["k7x9vq2mzr0lw4tby8nhc3jdf6sgpa1eu5oi", "Q8ZT1XWN05CRK9PVB3MLH6YDJ7SFG2TAE4UI"]
+    docs = spark.createDataFrame([(i, f"use {k} here") for i, k in enumerate(keys)], "doc_id long, text string")
+    assert [r.text for r in secret_scan.redact_secrets(docs).collect()] == ["use [secret] here"] * 2
+
+
 def test_licences(docs, empty):
     assert licenses.evaluate("MIT OR (GPL-2.0-only WITH Classpath-exception-2.0)") == ({"mit", "gpl"}, True)
     assert licenses.evaluate("GPL-2.0-only AND MIT") == ({"mit", "gpl"}, False)
