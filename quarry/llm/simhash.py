@@ -170,8 +170,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RA
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """One row of each group of near-duplicates: the one with the least id. Rows
-    without an id stay."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    one = docs.join(kept, docs.doc_id == kept.kept_id, "left_semi")
-    return one.unionByName(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates: the one with the least id.
+
+    Of its rows, those that repeat a text are dropped. A row without an id stays
+    only if its group has no row with one, and then as the only row of the group.
+    """
+    found = cut_lineage(near_duplicates(docs))
+    kept = found.where("doc_id = component_id").select("doc_id").distinct()
+    one = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    nameless = docs.where("doc_id is null")
+    if nameless.isEmpty():
+        return one
+    # Here a text's hash serves as its id, and a fingerprint as its own node.
+    hashed = nameless.dropDuplicates(["text"]).withColumn("doc_id", F.xxhash64("text"))
+    marked = fingerprints(hashed).select("bits", F.col("doc_id").alias("text_hash"), F.lit(False).alias("named"))
+    named = found.where("doc_id is not null").select("bits", F.lit(None).cast("long").alias("text_hash"), F.lit(True).alias("named"))
+    nodes = cut_lineage(marked.unionByName(named).groupBy("bits").agg(F.min("text_hash").alias("text_hash"), F.max("named").alias("named")))
+    roots = components(near_links(nodes.select("bits", F.col("bits").alias("node")))).select(F.col("node").alias("bits"), "root")
+    groups = nodes.join(roots, "bits", "left").groupBy(F.coalesce("root", "bits")).agg(F.min("text_hash").alias("doc_id"), F.max("named").alias("named"))
+    alone = hashed.join(groups.where("not named"), "doc_id", "left_semi").withColumn("doc_id", F.lit(None).cast("long"))
+    return one.unionByName(alone)

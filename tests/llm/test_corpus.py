@@ -78,6 +78,14 @@ def test_near_duplicates_are_those_within_the_radius(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_document_stays_of_each_group(spark):
+    other, third = (" ".join(f"{x}{i * 7 % 101}" for i in range(90)) for x in ("other", "third"))
+    texts = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (None, PASSAGE.upper()), (None, other), (None, other), (None, other.upper()), (2, third)]
+    kept = simhash.keep_one_each(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [(0, other), (1, PASSAGE), (2, third)]
+
+
 def test_trees_find_all_links_of_planted_neighbours(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TREE_SIZE", 7)
     rng = np.random.default_rng(1)
