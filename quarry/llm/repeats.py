@@ -186,8 +186,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     they are long enough. Columns but doc_id and text are ignored.
     """
     blocks = _in_blocks(docs)
-    size = blocks.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda a, x: a + F.octet_length(x)))).first()[0] or 0
-    texts = _ask(blocks, lambda b, r: _whole(b), 1, "whole")
+    n_bytes = F.aggregate("texts", F.lit(0).cast("long"), lambda a, x: a + F.octet_length(x))
+    size, n_texts = (x or 0 for x in blocks.select(F.sum(n_bytes), F.sum(F.size("texts"))).first())
+    texts = _ask(blocks, lambda b, r: _whole(b), n_texts, "whole")
     blocks = blocks.join(texts, "block")
     samples = _ask(blocks, lambda b, r: _sampled(b, r["whole"])[1], size * len(COVER) // CYCLE, "sampled")
     blocks = blocks.join(samples, "block")

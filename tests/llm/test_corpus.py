@@ -115,6 +115,20 @@ def test_removed_bytes_are_those_of_repeated_strings(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_hashes_of_whole_texts_are_dealt_into_buckets(docs, monkeypatch):
+    expected, ask, usual = {}, repeats._ask, repeats.BUCKET_VALUES
+
+    def spy(blocks, values, n, name):
+        expected[name] = n
+        monkeypatch.setattr(repeats, "BUCKET_VALUES", 2 if name == "whole" else usual)
+        return ask(blocks, values, n, name)
+
+    monkeypatch.setattr(repeats, "_ask", spy)
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs.where("doc_id in (0, 1, 3, 6, 9)")).collect()}
+    assert expected["whole"] == 6
+    assert removed[0] == removed[1] == len(PASSAGE) and removed[3] == len(TEXTS[3]) and removed[6] == 0
+
+
 def test_every_token_is_packed_once(docs, empty):
     import os
 
