@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, licenses, main_text, packing, quality_classifier, quality_rules, repeats, secret_scan, simhash, toxicity
+from quarry.llm import decontamination, licenses, main_text, packing, phrases, quality_classifier, quality_rules, repeated_lines, repeats, secret_scan, simhash, toxicity
 from quarry.sources import read_table
 
 
@@ -83,3 +83,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     with a digest of what stays."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each document loses because ten or more documents have them, with
+    a digest of what stays."""
+    cut = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most tightly bound phrases of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
