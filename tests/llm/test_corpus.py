@@ -163,7 +163,7 @@ def test_secrets_by_pattern_and_by_randomness(spark, empty):
     spans = {r.doc_id: r.s for r in secret_scan.find_secrets(docs).select("doc_id", secret_scan.written(secret_scan.F.col("spans")).alias("s")).collect()}
     assert spans[0] == "assign:2:27,assign:43:63"
     assert spans[1] == "access:0:16,hex:23:63"
-    assert spans[2].split(",")[:2] == ["random:4:44", "random:49:89"]
+    assert spans[2] == "random:4:44,random:49:89"
     assert spans[3] == spans[4] == ""
     clean = [r.text for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()]
     assert clean[0] == 'é [secret]", token=short, [secret]'
@@ -172,6 +172,27 @@ def test_secrets_by_pattern_and_by_randomness(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_titles_paths_and_identifiers_are_no_secrets(spark):
+    texts = [
+        "sha256-of-file_Report2023_Final_Version",
+        "TheQuickBrownFox/JumpsOver13LazyDogs",
+        "see /archive/2024/07/annual-report-of-the-northern-district.html",
+        "getElementsByClassNameInDocument2 or MAX_CONNECTIONS_PER_CLIENT_V2",
+        "wp-content/uploads/2019/11/Screenshot_20191104-Settings",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()] == texts
+
+
+def test_a_text_with_many_secrets_is_scanned_in_proportion(spark):
+    # Passwords made up for the test.
+    text = "".join(f"é password=abcdefgh{i};" for i in range(30_000))
+    docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).first().spans
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer("password=[a-z0-9]+", text)]
+    assert secret_scan.redact_secrets(docs).first().text == re.sub("password=[a-z0-9]+", "[secret]", text)
+
+
 def test_random_keys_of_digits_and_one_case_are_found(spark):
     # The keys are made up for the test.
     keys = ["k7x9vq2mzr0lw4tby8nhc3jdf6sgpa1eu5oi", "Q8ZT1XWN05CRK9PVB3MLH6YDJ7SFG2TAE4UI"]
