@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrow import map_texts, pieces, utf8
 from quarry.llm.count_filter import count_filter, occurrences
-from quarry.operators.relational import broadcast_if_small
 from quarry.session import cut_lineage
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: More rows than this, each a line to remove from a document, are joined by shuffling.
-BROADCAST_ROWS = 100_000
+#: Up to so many distinct lines to remove are sent to every task (some 100 MB);
+#: beyond it, each document is joined with those of its own.
+BROADCAST_LINES = 500_000
 
 
 def line_keys(text: bytes) -> list[bytes]:
@@ -47,11 +47,11 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
-def repeated_lines(docs: DataFrame, min_docs: int) -> DataFrame:
-    """(digest, row, line): each line found in ``min_docs`` documents (two at
-    least), once for each document with it. ``line`` is its first place there if
-    this is the first document with the line, else -1. Documents are in order of
-    doc_id, nulls last; ``docs`` has them as (row, doc_id, text)."""
+def repeated_lines(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Lines found in ``min_docs`` documents (two at least), as (digest, row, line)
+    with the first place of each, and the rows that may have them, as (digest, row).
+    Documents are in order of doc_id, nulls last; ``docs`` has them as (row, doc_id,
+    text)."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,8 +80,7 @@ def repeated_lines(docs: DataFrame, min_docs: int) -> DataFrame:
     suspects = cut_lineage(map_texts(docs, suspect, f"row bigint, doc_id {id_type}, line int, digest binary"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line")
     known = suspects.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where(F.col("n") >= min_docs)
-    is_first = (F.col("first.row") == F.col("row")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
-    return suspects.join(known, "digest").select("digest", "row", F.when(is_first, F.col("line")).otherwise(-1).alias("line"))
+    return cut_lineage(known.select("digest", "first.row", "first.line")), suspects.select("digest", "row")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
@@ -95,21 +94,27 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     """
     # Rows alike in id and text lose the same lines, so they can share a number.
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    found = repeated_lines(docs, max(2, min_docs))
-    gone = cut_lineage(found.groupBy("row").agg(F.collect_set(F.struct("digest", "line")).alias("gone")))
-    docs = docs.join(broadcast_if_small(gone, BROADCAST_ROWS), "row", "left").drop("row")
+    known, suspects = repeated_lines(docs, max(2, min_docs))
+    few = known.count() <= BROADCAST_LINES
+    everywhere = docs.sparkSession.sparkContext.broadcast({bytes(r.digest): (r.row, r.line) for r in known.collect()} if few else {})
+    if few:
+        docs = docs.withColumn("own", F.lit(None).cast("array<struct<digest:binary,row:bigint,line:int>>"))
+    else:
+        own = suspects.join(known.withColumnRenamed("row", "first"), "digest")
+        own = own.groupBy("row").agg(F.collect_set(F.struct("digest", F.col("first").alias("row"), "line")).alias("own"))
+        docs = docs.join(own, "row", "left")
 
     def cut(piece: pa.RecordBatch) -> dict:
         sizes, dropped, kept = [], [], []
-        for text, gone in zip(utf8(piece), piece.column("gone").to_pylist(), strict=True):
+        for text, row, own in zip(utf8(piece), piece.column("row").to_pylist(), piece.column("own").to_pylist(), strict=True):
+            gone = everywhere.value if few else {x["digest"]: (x["row"], x["line"]) for x in own or ()}
             lines = text.split(b"\n")
             sizes.append(len(lines))
             if gone:
-                first = {x["digest"]: x["line"] if keep_first else -1 for x in gone}
-                lines = [x for at, (x, key) in enumerate(zip(lines, line_keys(text), strict=True)) if not key or first.get(_digest(key), at) == at]
-                text = b"\n".join(lines)
+                places = (gone.get(_digest(key)) if key else None for key in line_keys(text))
+                lines = [x for at, (x, first) in enumerate(zip(lines, places, strict=True)) if first is None or (keep_first and first == (row, at))]
             dropped.append(sizes[-1] - len(lines))
-            kept.append(text)
+            kept.append(b"\n".join(lines))
         return {"doc_id": piece.column("doc_id"), "n_lines": sizes, "n_dropped": dropped, "text": pa.array(kept, pa.binary()).cast(pa.string())}
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

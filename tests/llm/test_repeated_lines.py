@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quarry.llm import repeated_lines
 from quarry.llm.count_filter import CountFilter, count_filter, occurrences
 from quarry.llm.repeated_lines import drop_repeated_lines
 
@@ -31,8 +32,9 @@ def expected(texts, least, keep_first):
     return out
 
 
-@pytest.mark.parametrize("least, keep_first", [(10, False), (4, False), (4, True)])
-def test_lines_of_many_documents_go(spark, least, keep_first):
+@pytest.mark.parametrize("least, keep_first, sent", [(10, False, 100), (4, False, 0), (4, True, 0), (4, True, 100)])
+def test_lines_of_many_documents_go(spark, monkeypatch, least, keep_first, sent):
+    monkeypatch.setattr(repeated_lines, "BROADCAST_LINES", sent)
     rows = [(i, t, "gone", -1) for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone string, row int").repartition(4)
     found = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in drop_repeated_lines(docs, least, keep_first).collect()}
