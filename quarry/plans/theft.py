@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.dates import hour_label, parse_local_timestamp
 from quarry.functions.items import bool_text, item, item_value
@@ -12,6 +13,7 @@ from quarry.operators import rules as R
 from quarry.operators.relational import latest_per_key
 from quarry.session import output_dir
 from quarry.sources import read_table
+from quarry.sources.exports import ingest_exports
 
 # Retail location types kept for rule mining (as they appear after trimming
 # and upper-casing; the two tavern spellings are distinct levels).
@@ -58,6 +60,24 @@ _REPORT_COLS = ["report_id", "case_number", "occurred_at", "year", "location", "
                 "domestic", "beat", "district", "ward", "latitude", "longitude", "updated_on", "n_versions"]
 
 
+#: The raw reports as their exports carry them; the local time of an incident stays text.
+EXPORT_COLUMNS = (
+    "report_id bigint, case_number string, date string, primary_type string, description string, "
+    "location_description string, arrest boolean, domestic boolean, beat int, district int, ward int, "
+    "year int, latitude double, longitude double, updated_on timestamp_ntz"
+)
+
+
+def ingest_text_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Raw reports from a folder of comma-separated exports, written as a typed table.
+
+    Records that don't fit the columns are kept in the same place, apart from the
+    table; ``ingest_exports`` returns both.
+    """
+    path = f"{output_dir(spark, 'theft_text_exports', out_dir)}/reports"
+    return ingest_exports(spark, folder, StructType.fromDDL(EXPORT_COLUMNS), path)[0]
+
+
 # ---------------------------------------------------------------- watch profile
 
 def watch_profile(latest: DataFrame) -> DataFrame:
