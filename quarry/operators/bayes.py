@@ -8,13 +8,14 @@ labels) and enter scoring as literal maps or a size-checked broadcast join.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import broadcast_if_small, unpivot_columns
+from quarry.operators.relational import unpivot_columns
 
 
 def level_label_counts(df: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
@@ -51,13 +52,16 @@ def categorical_nb_fit(df: DataFrame, predictors: Sequence[str], label: str, alp
 def categorical_nb_posteriors(df: DataFrame, model_rows: list, predictors: Sequence[str],
                               label: str = "label") -> tuple[list, Column, list[Column]]:
     """Posterior columns per label (normalised prior x product of conditionals)
-    and the predicted label (lowest label on ties; null when all are 0).
+    and the predicted label (lowest label on ties; null when all are 0, or when
+    the model was fitted on no rows).
 
     The model rows are collected (levels x labels x predictors numbers) and
     become literal maps, so scoring is a projection with no join.
     """
     labels = sorted({r[label] for r in model_rows})
     prior = {r[label]: r["prior"] for r in model_rows}
+    if not labels:
+        return [], F.lit(None).cast("int"), []
     cond: dict = {}
     for r in model_rows:
         cond.setdefault((r["predictor"], r[label]), {})[r["level"]] = r["cond"]
@@ -106,27 +110,29 @@ def multinomial_nb_fit(counts: DataFrame, docs: DataFrame, doc_key: str, label:
                     "log_prior"))
 
 
-def multinomial_nb_posteriors(counts: DataFrame, docs: DataFrame, doc_key: str, model: DataFrame,
-                              label: str) -> tuple[DataFrame, list[str]]:
-    """Posterior per document and label.
+def multinomial_nb_posteriors(docs: DataFrame, features: Column, model_rows: list, label: str) -> DataFrame:
+    """``docs`` with one ``p_<label>`` column per label of the model.
 
-    Score = log_prior + sum of count * log_prob over the vocabulary features
-    the document contains (other features ignored); a document with no known
-    feature keeps the prior.  Returns ``docs`` with one ``p_<label>`` column
-    per label (softmax with the maximum subtracted) and the label list.
+    ``features`` is an array of (feature, count) in the document's own row. Score =
+    log_prior + sum of count * log_prob, features outside the vocabulary ignored, so a
+    document with none of them keeps the prior. Features are added in their order:
+    equal counts give equal probabilities. The model (vocabulary x labels numbers) is a
+    constant of the plan, so nothing is joined or shuffled.
     """
-    priors = {r[label]: r["log_prior"] for r in model.select(label, "log_prior").distinct().collect()}
-    labels = sorted(priors)
-    lp = model.select("feature", label, "log_prob")
-    sums = (counts.join(broadcast_if_small(lp), "feature")
-            .groupBy(doc_key).agg(*[F.sum(F.when(F.col(label) == c, F.col("count") * F.col("log_prob")))
-                                    .alias(f"_s{i}") for i, c in enumerate(labels)]))
-    scored = docs.join(sums, doc_key, "left")
-    score = [F.lit(float(priors[c])) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i, c in enumerate(labels)]
-    top = F.greatest(*score) if len(score) > 1 else score[0]
-    expd = [F.exp(sc - top) for sc in score]
-    total = expd[0]
-    for e in expd[1:]:
-        total = total + e
-    out = scored.select(*docs.columns, *[(e / total).alias(f"p_{c}") for c, e in zip(labels, expd)])
-    return out, labels
+    priors = {r[label]: r["log_prior"] for r in model_rows}
+    weights: dict = {c: {} for c in sorted(priors)}
+    for r in model_rows:
+        weights[r[label]][r["feature"]] = r["log_prob"]
+
+    def score(c: str) -> Column:
+        known = F.from_json(F.lit(json.dumps(weights[c])), "map<string,double>")
+        add = lambda total, x: total + x["count"] * F.coalesce(F.try_element_at(known, x["feature"]), F.lit(0.0))
+        return F.aggregate(F.array_sort(features), F.lit(float(priors[c])), add)
+
+    if not weights:
+        return docs
+    scored = docs.withColumn("_scores", F.array(*map(score, weights)))
+    chances = F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))
+    scored = scored.withColumn("_chances", chances)
+    total = F.aggregate("_chances", F.lit(0.0), lambda a, x: a + x)
+    return scored.select(*docs.columns, *((F.get("_chances", F.lit(i)) / total).alias(f"p_{c}") for i, c in enumerate(weights)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes
@@ -20,18 +20,25 @@ EVENT, OTHER = "Female", "Male"
 BASE_LETTERS = string.ascii_uppercase + string.ascii_lowercase
 
 
+def counted_chars(text: Column) -> Column:
+    """Array of (char, count) over the code points of a text.
+
+    ``(?s).`` matches one code point (a surrogate pair counts once), blanks and
+    hyphens included.
+    """
+    distinct = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), 0))
+    count = lambda char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+    return F.transform(distinct, lambda char: F.struct(char.alias("char"), count(char).cast("long").alias("count")))
+
+
 def char_counts(names: DataFrame, lower: bool = False) -> DataFrame:
     """(name_id, char, count) over the code points of each whole name.
 
-    ``(?s).`` matches one code point (a surrogate pair counts once), blanks
-    and hyphens included. ``name_id`` is unique, so each row counts its own
-    characters and nothing is shuffled.
+    ``name_id`` is unique, so each row counts its own characters and nothing is
+    shuffled.
     """
     text = F.lower(F.col("first_name")) if lower else F.col("first_name")
-    distinct = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), 0))
-    count = lambda char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
-    return names.where(F.col("first_name").isNotNull()).select("name_id", F.inline(F.transform(
-        distinct, lambda char: F.struct(char.alias("char"), count(char).cast("long").alias("count")))))
+    return names.where(F.col("first_name").isNotNull()).select("name_id", F.inline(counted_chars(text)))
 
 
 def training_rows(names: DataFrame) -> DataFrame:
@@ -75,11 +82,12 @@ def event_share(names: DataFrame) -> float:
 def predict(names: DataFrame, model: DataFrame) -> DataFrame:
     """p_female per scored name and the share-threshold prediction."""
     scored = names.where(F.col("first_name").isNotNull())
-    counts = char_counts(scored).withColumnRenamed("char", "feature")
-    post, _ = bayes.multinomial_nb_posteriors(counts, scored.select("name_id", "gender"), "name_id",
-                                              model.withColumnRenamed("char", "feature"), "gender")
+    counts = F.transform(counted_chars(F.col("first_name")), lambda x: F.struct(x["char"].alias("feature"), x["count"].alias("count")))
+    rows = model.withColumnRenamed("char", "feature").collect()  # vocabulary x labels
+    post = bayes.multinomial_nb_posteriors(scored.select("name_id", "gender", "first_name"), counts, rows, "gender")
+    # Without training names of this gender there is no evidence for it.
+    p = F.col(f"p_{EVENT}") if f"p_{EVENT}" in post.columns else F.lit(0.0 if rows else None).cast("double")
     threshold = event_share(names)
-    p = F.col(f"p_{EVENT}")
     return post.select("name_id", p.alias("p_female"),
                        F.when(p > F.lit(threshold), EVENT).otherwise(OTHER).alias("predicted"),
                        F.col("gender").alias("actual"))
