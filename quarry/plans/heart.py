@@ -74,8 +74,12 @@ def smoothing(rows: DataFrame) -> DataFrame:
     out = per.select("predictor", F.col("levels").cast("int"),
                      (F.col("levels") * F.lit(n_labels) - F.col("cells")).cast("long").alias("n_empty"))
     any_empty = out.agg(F.max("n_empty")).first()[0] or 0
-    alpha = 1.0 / (2 * n_labels) if any_empty > 0 else 0.0
-    return out.withColumn("alpha", F.lit(alpha))
+    return out.withColumn("alpha", F.lit(suggested_alpha(n_labels, any_empty > 0)))
+
+
+def suggested_alpha(n_labels: int, any_empty: bool) -> float:
+    """Smoothing that empty predictor x label cells call for."""
+    return 1.0 / (2 * n_labels) if any_empty else 0.0
 
 
 def heart_nb_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +197,10 @@ def subset_search(rows: DataFrame, predictors=PREDICTORS, partitions: int | None
     n_pat = patterns.count()
     if n_pat > MAX_PATTERNS:
         raise ValueError(f"{n_pat} distinct patterns exceed the subset-search limit {MAX_PATTERNS}")
+    if n_pat == 0:
+        empty = [(m, m.bit_count(), sorted(p for i, p in enumerate(preds) if m >> i & 1)) for m in range(1, 1 << len(preds))]
+        none = [F.lit(None).cast(f.dataType).alias(f.name) for f in _SEARCH_SCHEMA.fields[3:]]
+        return spark.createDataFrame(empty, "mask int, size int, predictors array<string>").select("*", *none), []
     pat = patterns.toPandas()
     labels = sorted(pat["label"].unique().tolist())
     lab_idx = {v: i for i, v in enumerate(labels)}
@@ -223,24 +231,31 @@ def heart_nb_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.drop("confusion")
 
 
-def best_subsets(search: DataFrame, labels: list) -> DataFrame:
-    """Winner per metric (accuracy, auc highest; rase lowest; ties to fewer
-    predictors then lower mask) with its per-label report."""
-    spark = search.sparkSession
-    winners = []
+def winners(search: DataFrame) -> dict:
+    """Best subset per metric: accuracy and auc highest, rase lowest; ties to fewer
+    predictors, then the lower mask. None where the metric is undefined."""
+    best = {}
     for metric, higher in (("accuracy", True), ("auc", True), ("rase", False)):
         key = F.struct((F.col(metric) if higher else -F.col(metric)), -F.col("size"), -F.col("mask"))
-        r = search.where(F.col(metric).isNotNull()).agg(F.max_by(F.struct("*"), key).alias("b")).first()["b"]
-        winners.append((metric, r))
-    common = sorted(set.intersection(*[set(r["predictors"]) for _, r in winners]))
+        best[metric] = search.where(F.col(metric).isNotNull()).agg(F.max_by(F.struct("*"), key).alias("b")).first()["b"]
+    return best
+
+
+def best_subsets(search: DataFrame, labels: list) -> DataFrame:
+    """Winner per metric with its per-label report; without any complete row the
+    winners are null and the counts 0."""
+    spark = search.sparkSession
+    best = winners(search)
+    chosen = [set(r["predictors"]) for r in best.values() if r]
+    common = sorted(set.intersection(*chosen)) if chosen else []
     out = []
     J = len(labels)
-    for metric, r in winners:
-        conf = np.array(r["confusion"], dtype=float).reshape(J, J)
+    for metric, r in best.items():
+        conf = np.array(r["confusion"], dtype=float).reshape(J, J) if r else None
         for lab in LABELS:
-            prec, rec, f1, sup = per_label_report(conf, labels.index(lab)) if lab in labels else (0.0, 0.0, 0.0, 0)
-            out.append((metric, int(lab), r["mask"], list(r["predictors"]), float(r[metric]), prec, rec, f1,
-                        int(sup), common))
+            prec, rec, f1, sup = per_label_report(conf, labels.index(lab)) if r and lab in labels else (0.0, 0.0, 0.0, 0)
+            won = (r["mask"], list(r["predictors"]), float(r[metric])) if r else (None, None, None)
+            out.append((metric, int(lab), *won, prec, rec, f1, int(sup), common))
     return spark.createDataFrame(out, "metric string, label int, mask int, predictors array<string>, value double, "
                                       "precision double, recall double, f1 double, support bigint, "
                                       "common array<string>")
