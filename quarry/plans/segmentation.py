@@ -29,7 +29,7 @@ FEATURES = ["recency", "frequency", "monetary"]
 
 # ---------------------------------------------------------------- ingest
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """One row per transaction_id plus ``days`` after the anchor.
 
     Repeated rows are copies, so a keyed ``dropDuplicates`` (hash aggregation
@@ -37,7 +37,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     """
     return (raw.dropDuplicates(["transaction_id"])
             .select("transaction_id", "customer_id", "transaction_date", "number_items",
-                    "transaction_amount", days_since(F.col("transaction_date"), ANCHOR).alias("days")))
+                    "transaction_amount", days_since(F.col("transaction_date"), anchor).alias("days")))
 
 
 def grocery_runs_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -194,12 +194,17 @@ def rfm_segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features and clustering
 
-def scale_features(metrics: DataFrame) -> DataFrame:
-    """Min-max scale each metric to 0-100; null when max = min or value null."""
+def feature_limits(metrics: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """Least and greatest value of each metric."""
     row = metrics.agg(*[x for c in FEATURES for x in (F.min(c).alias(f"{c}_lo"), F.max(c).alias(f"{c}_hi"))]).first()
+    return {c: (row[f"{c}_lo"], row[f"{c}_hi"]) for c in FEATURES}
+
+
+def scale_features(metrics: DataFrame, limits: dict | None = None) -> DataFrame:
+    """Scale each metric so that its limits (by default its own least and greatest
+    value) become 0 and 100; null when they are equal or the value is null."""
     cols = []
-    for c in FEATURES:
-        lo, hi = row[f"{c}_lo"], row[f"{c}_hi"]
+    for c, (lo, hi) in (limits or feature_limits(metrics)).items():
         if lo is None or hi is None or hi == lo:
             cols.append(F.lit(None).cast("double").alias(c))
         else:
@@ -221,7 +226,7 @@ def customer_sample(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
 
 
 def kmeans_customers(points: DataFrame, k: int = 4, trials: int = 10, seed: int = 20240101,
-                     max_iter: int = 500) -> tuple[DataFrame, km.KMeansModel | None]:
+                     max_iter: int | None = None) -> tuple[DataFrame, km.KMeansModel | None]:
     models = km.fit_kmeans(points, "customer_id", FEATURES, [k], trials, seed, max_iter)
     best = km.best_per_k(models).get(k)
     if best is None:  # no complete rows: a label table without rows
@@ -260,7 +265,7 @@ def rfm_cluster_quality(spark: SparkSession, data_dir: str, k: int = 4, trials:
 
 
 def sweep_k(spark: SparkSession, points: DataFrame, ks=range(2, 11), trials: int = 10,
-            seed: int = 20240101, max_iter: int = 500, test_points: DataFrame | None = None) -> DataFrame:
+            seed: int = 20240101, max_iter: int | None = None, test_points: DataFrame | None = None) -> DataFrame:
     """k-means for every k (all trials advanced together) and its quality values.
 
     One pass per Lloyd step serves every (k, trial) model; the centre-based
