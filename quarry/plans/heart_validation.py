@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,6 @@ class FoldCounts:
             if r["predictor"] == PREDICTORS[0]:
                 self.labels[r["fold"], r["label"]] += r["count"]
                 self.labels[None, r["label"]] += r["count"]
-        self.folds = sorted({f for f, _ in self.labels if f is not None})
         self.seen = sorted({c for _, c in self.labels})
         self.levels = {p: sorted({v for _, q, v, _ in self.cells if q == p}) for p in PREDICTORS}
 
@@ -53,14 +52,19 @@ class FoldCounts:
         total = n_c + alpha * len(self.levels[predictor])
         return (n_cv + alpha) / total if total else 0.0
 
-    def joint(self, predictors: list[str], label: int, alpha: float) -> Column:
-        """Prior times conditionals of a row under the model without its own fold."""
-        numbers = lambda pairs: F.create_map(*(F.lit(x) for pair in pairs for x in pair))
-        factors = [numbers((f, self.prior(f, label)) for f in self.folds)[F.col("fold")]]
-        for p in predictors:
-            by_fold = F.create_map(*(x for f in self.folds for x in (F.lit(f), numbers((v, self.cond(f, p, v, label, alpha)) for v in self.levels[p]))))
-            factors.append(by_fold[F.col("fold")][F.col(p)])
-        return reduce(lambda a, b: a * b, factors)
+    def joint(self, predictors: list[str], alpha: float) -> Column:
+        """Per label of ``LABELS``, prior times conditionals of a row under the model
+        without its own fold. The numbers are one constant: by fold, label, predictor
+        and level (levels are small whole numbers)."""
+        def conds(fold: int, label: int) -> list[list[float]]:
+            return [[self.cond(fold, p, v, label, alpha) if v in self.levels[p] else 0.0 for v in range(max(self.levels[p], default=-1) + 1)] for p in predictors]
+
+        models = [[{"prior": self.prior(f, c), "conds": conds(f, c)} if c in self.seen else {"prior": 0.0, "conds": []} for c in LABELS] for f in range(FOLDS)]
+        constant = F.from_json(F.lit(json.dumps(models)), "array<array<struct<prior:double,conds:array<array<double>>>>>")
+        levels = F.array(*predictors)
+        factors = lambda m: F.zip_with(m["conds"], levels, lambda cond, level: F.get(cond, level))
+        product = lambda m: F.aggregate(factors(m), m["prior"], lambda a, x: a * F.coalesce(x, F.lit(0.0)))
+        return F.transform(F.get(constant, F.col("fold")), product)
 
 
 def held_out_posteriors(rows: DataFrame, candidates: dict[str, list[str]]) -> DataFrame:
@@ -72,8 +76,7 @@ def held_out_posteriors(rows: DataFrame, candidates: dict[str, list[str]]) -> Da
     scores = []
     for name, predictors in candidates.items():
         for smoothing, alpha in (("none", 0.0), ("auto", counts.alpha())):
-            joint = F.array(*(counts.joint(predictors, c, alpha) if c in counts.seen else F.lit(0.0) for c in LABELS))
-            scores.append(F.struct(F.lit(name).alias("candidate"), F.lit(smoothing).alias("smoothing"), F.lit(alpha).alias("alpha"), joint.alias("joint")))
+            scores.append(F.struct(F.lit(name).alias("candidate"), F.lit(smoothing).alias("smoothing"), F.lit(alpha).alias("alpha"), counts.joint(predictors, alpha).alias("joint")))
     long = rows.select("patient_id", "label", F.inline(F.array(*scores)))
     total = F.aggregate("joint", F.lit(0.0), lambda a, x: a + x)
     long = long.withColumn("total", total)
