@@ -410,8 +410,8 @@ def cluster_score_profile(clusters: DataFrame, segments: DataFrame) -> DataFrame
 def embedding_clusters(placed: DataFrame, k: int = 4, trials: int = 10, seed: int = 20240101) -> DataFrame:
     pts = placed.select("customer_id", "x", "y").cache()
     models = km.fit_kmeans(pts, "customer_id", ["x", "y"], [k], trials, seed)
-    best = km.best_per_k(models)[k]
-    return km.assign_clusters(pts, "customer_id", ["x", "y"], best.centroids)
+    best = km.best_per_k(models).get(k)  # none without customers: a table without rows
+    return km.assign_clusters(pts, "customer_id", ["x", "y"], best.centroids if best else np.zeros((1, 2)))
 
 
 def rfm_cluster_profile(spark: SparkSession, data_dir: str, k: int = 4, perplexity: float = 50.0) -> DataFrame:

@@ -450,8 +450,9 @@ def dropout_logit_fit_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     t = m.patterns.agg(F.sum(F.col("n_event") * p).alias("pe"), F.sum(F.col("n_nonevent") * p).alias("pn")).first()
     tjur = (t["pe"] / e if e else 0.0) - (t["pn"] / ne if ne else 0.0)
     cox = 1.0 - math.exp(2.0 * (l0 - ll) / n)
-    nag = cox / (1.0 - math.exp(2.0 * l0 / n))
-    return spark.createDataFrame([(1.0 - ll / l0, cox, nag, tjur)],
+    # With a single class there is nothing to explain, and the ratios are undefined.
+    mcfadden, nag = (1.0 - ll / l0, cox / (1.0 - math.exp(2.0 * l0 / n))) if l0 else (None, None)
+    return spark.createDataFrame([(mcfadden, cox, nag, tjur)],
                                  "mcfadden double, cox_snell double, nagelkerke double, tjur double")
 
 

@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -77,7 +78,7 @@ def sheet_rows(content: bytes) -> Iterator[list]:
                     elif t == "b":
                         values[idx] = v.text == "1"
                     else:
-                        values[idx] = float(v.text)
+                        values[idx] = Decimal(v.text)  # as written: a float would change long ids
                 width = max(values) + 1 if values else 0
                 yield [values.get(i) for i in range(width)]
                 el.clear()
@@ -87,18 +88,18 @@ def _convert(v, dtype: T.DataType):
     if v is None or v == "":
         return None
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return int(float(v))
+        return int(Decimal(v))
     if isinstance(dtype, T.DoubleType):
         return float(v)
     if isinstance(dtype, T.BooleanType):
         return v if isinstance(v, bool) else str(v).strip().lower() in ("true", "1")
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        if isinstance(v, float):
-            ts = _EXCEL_EPOCH + dt.timedelta(days=v)
+        if isinstance(v, Decimal):
+            ts = _EXCEL_EPOCH + dt.timedelta(days=float(v))
         else:
             ts = dt.datetime.fromisoformat(str(v).strip())
         return ts.date() if isinstance(dtype, T.DateType) else ts
-    return v if isinstance(v, str) else (str(int(v)) if float(v).is_integer() else str(v))
+    return f"{v:f}" if isinstance(v, Decimal) else str(v)
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.xlsx",

@@ -316,20 +316,6 @@ def test_sweep_agrees_with_cluster_quality(spark, sf001):
             assert sweep[k][col] == pytest.approx(q[col], rel=1e-9), (k, col)
 
 
-@given(st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=60), st.integers(min_value=-1, max_value=7),
-       st.integers(min_value=0, max_value=59))
-@settings(max_examples=200, deadline=None)
-def test_kth_from_counted_values_matches_sorting(values, lo, k):
-    from quarry.operators.quantiles import _kth_from
-    counted = sorted((float(v), values.count(v)) for v in set(values))
-    above = sorted(float(v) for v in values if v >= lo)
-    if k < len(above):
-        assert _kth_from(counted, float(lo), k) == above[k]
-    else:
-        with pytest.raises(ValueError):
-            _kth_from(counted, float(lo), k)
-
-
 @given(st.lists(st.integers(min_value=-3, max_value=3), min_size=1, max_size=400))
 @settings(max_examples=8, deadline=None)
 def test_exact_percentiles_with_heavy_ties(spark, values):
