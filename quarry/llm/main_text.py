@@ -10,6 +10,7 @@ decision tree trained on a small labelled table tells article blocks from the re
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -30,13 +31,22 @@ OUTSIDE_HINTS = frozenset(
     cookies copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
     promo promoted recommended related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that such a name may have besides inside an article: ``related-posts`` is a
+#: list of links, but ``related-work`` can be a section of the text.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content form group icons inner items left links list
+    main outer page panel post posts right section site stories top wrap wrapper""".split()
+)
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?/a-z][^>]*(?:>|\Z)""",
+    # Comments, and elements whose text isn't markup.
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"
+    # Controls and drawings; one that is closed at once, or never, is just a tag.
+    rf"|<(svg|select|button|object)\b{_ATTRIBUTES}(?<!/)>(?:[^<]|<(?!/?\2\b))*+</\2\s*>"
+    rf"|<(/?)([a-z][a-z0-9]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/a-z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
 class Block(NamedTuple):
@@ -53,18 +63,22 @@ class Part:
     ``class="has-sidebar"`` then tells of the page's layout."""
 
     def __init__(self, tag: str, attributes: str, parent: Part | None):
-        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.tag, self.parent = tag, parent
+        found = {name.lower(): "".join(values).lower() for name, *values in _ATTRIBUTE.findall(attributes)}
+        self.hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", "")) is not None
+        self.names = [set(re.split("[^a-z]+", name)) - {""} for a in ("class", "id", "role") for name in found.get(a, "").split()]
         self.wraps = tag in ("html", "body")
 
     def place(self, within: int) -> int:
         """1 inside the article, -1 outside, 0 unknown; ``within`` is the parent's place."""
-        if within < 0 or self.tag in OUTSIDE or self.tag == "header" and not within or _HIDDEN.search(self.attributes):
+        if within < 0 or self.tag in OUTSIDE or self.tag == "header" and not within or self.hidden:
             return -1
-        if self.attributes and not self.wraps:
-            names = {w for m in _NAMES.findall(self.attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-            if names & OUTSIDE_HINTS or "header" in names and not within:
+        own = self.tag in ("article", "main")
+        if not self.wraps:
+            hints = (words & OUTSIDE_HINTS and (words <= OUTSIDE_HINTS | LAYOUT_WORDS or not (own or within)) for words in self.names)
+            if any(hints) or not within and any("header" in words for words in self.names):
                 return -1
-        return 1 if self.tag in ("article", "main") else within
+        return 1 if own else within
 
 
 def _places(parts: list[Part]) -> dict[Part | None, int]:
@@ -93,6 +107,7 @@ def text_blocks(html: str) -> list[Block]:
     parts: list[Part] = []
     opened: list[Part] = []
     pieces: list[str] = []
+    held: Counter = Counter()  # open parts by tag
     linked, in_link, at = 0, False, 0
 
     def close() -> None:
@@ -111,19 +126,21 @@ def text_blocks(html: str) -> list[Block]:
     for m in _MARKUP.finditer(html):
         read(m.start())
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[4] or "").lower()
         if tag == "a":
-            in_link = not m[2]
+            in_link = not m[3]
         elif tag == "br":
             pieces.append(" ")
         elif tag in BLOCKS or tag in PARTS:
             close()
-            if tag in PARTS and not m[2]:
-                opened.append(Part(tag, m[4], opened[-1] if opened else None))
+            if tag in PARTS and not m[3]:
+                opened.append(Part(tag, m[5], opened[-1] if opened else None))
                 parts.append(opened[-1])
-            elif tag in PARTS and any(x.tag == tag for x in opened):
-                while opened.pop().tag != tag:
-                    pass
+                held[tag] += 1
+            elif held[tag]:
+                while (last := opened.pop().tag) != tag:
+                    held[last] -= 1
+                held[tag] -= 1
     read(len(html))
     close()
     places = _places(parts)

@@ -250,6 +250,31 @@ def test_layout_classes_around_an_article_are_no_hints():
         assert main_text.main_text(page.format(article) + others, tree) == "Fish and chips\nGood!\nEat."
 
 
+@pytest.mark.parametrize("page", [
+    '<article data-title="The hidden cost of tea">{}</article>',
+    '<article class="post comments-open category-search">{}</article><div class=comments><article><p>Nice page</article></div>',
+    '<article id="share-prices-fall">{}</article>',
+    '<article><section class="related-work">{}</section></article>',
+    "<svg class=logo /><article>{}</article><svg><path/></svg>",
+    "<nav><button>Menu</nav><article>{}</article><footer><button>Up</button></footer>",
+    '<div data-class="sidebar"><article>{}</article></div>',
+])
+def test_names_and_open_elements_do_not_hide_an_article(page):
+    tree = main_text.trained_tree()
+    text = "<h1>Fish and chips</h1><p>Good!<p>Eat."
+    assert main_text.main_text(page.format(text), tree) == "Fish and chips\nGood!\nEat."
+
+
+def test_parts_of_an_article_that_are_not_text():
+    page = "<article><p>Good!<div class='share-buttons'><p>Tell all</div><ul class=related-posts><li>More</ul><div hidden><p>No</div><div style='display: none'><p>No</div></article>"
+    assert main_text.main_text(page, main_text.trained_tree()) == "Good!"
+
+
+def test_deep_pages_are_read_in_proportion():
+    page = "<div>" * 40_000 + "</section>" * 40_000
+    assert main_text.text_blocks(page + "<p>End")[0].text == "End"
+
+
 def test_disguised_words_are_restored(spark):
     docs = spark.createDataFrame([("an idiot is an idiot and a clown is a clown " * 20,)], "text string")
     model = toxicity.letter_model(toxicity.count_letters(docs))
