@@ -3,7 +3,7 @@ layout, correlations between weeks and principal components per month group."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start, week_of_month
@@ -43,6 +43,33 @@ def claims_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_mean(_clean(spark, data_dir))
 
 
+def mean_history(releases: DataFrame) -> DataFrame:
+    """Every value that a month's mean has had, from ``known_on`` until the next
+    release of one of its weeks.
+
+    A release changes the month's sum and count by what it adds to the week's release
+    before it, so running totals give every state without joining states and releases.
+    All steps work on one series and month at a time and share a single shuffle.
+    """
+    month = ["series_id", "month_start"]
+    rows = releases.select("series_id", month_start(F.col("observation_date")).alias("month_start"), "observation_date", "released_on", "value")
+    by_week = Window.partitionBy(*month, "observation_date").orderBy("released_on")
+    rows = rows.repartition(*month).withColumn("copy_of", F.lag("released_on").over(by_week))
+    rows = rows.where("copy_of is null or copy_of <> released_on").withColumn("before", F.lag("value").over(by_week))
+    change = lambda of: F.sum(of("value") - of("before"))
+    amount, present = lambda c: F.coalesce(c, F.lit(0)), lambda c: F.col(c).isNotNull().cast("int")
+    changes = rows.groupBy(*month, F.col("released_on").alias("known_on")).agg(change(amount).alias("amount"), change(present).alias("weeks"))
+    in_order = Window.partitionBy(*month).orderBy("known_on")
+    total, n = (F.sum(c).over(in_order) for c in ("amount", "weeks"))
+    return changes.select(*month, "known_on", F.lead("known_on").over(in_order).alias("known_until"), F.try_divide(total, n).alias("mean_value"), n.cast("int").alias("n_weeks"))
+
+
+def claims_monthly_mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each month's mean claims, and when: forecasts can be tested
+    without figures published later."""
+    return mean_history(read_table(spark, data_dir, "weekly_claims"))
+
+
 def week_pivot(weekly: DataFrame, iso_cycle: bool = False) -> DataFrame:
     """Month rows with the mean value of each week of month side by side.
 
