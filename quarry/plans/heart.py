@@ -44,11 +44,16 @@ def right_closed_code(x, cuts, first: int = 0):
     return expr.otherwise(F.lit(first + len(cuts)))
 
 
+def binned_predictors() -> list:
+    """The codes of all predictors, as columns of the raw table."""
+    return [*[right_closed_code(F.col(m), cuts).alias(m) for m, cuts in MEASURE_CUTS.items()],
+            *[F.col(f).cast("int").alias(f) for f in FLAGS]]
+
+
 def bin_patients(raw: DataFrame) -> DataFrame:
     return raw.select(
         "patient_id",
-        *[right_closed_code(F.col(m), cuts).alias(m) for m, cuts in MEASURE_CUTS.items()],
-        *[F.col(f).cast("int").alias(f) for f in FLAGS],
+        *binned_predictors(),
         right_closed_code(F.col("lenfol"), LENFOL_CUTS, first=1).alias("label"),
     )
 
