@@ -370,7 +370,7 @@ def student_aliased_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- binary dropout logit
 
 class DropoutModel:
-    def __init__(self, df: DataFrame, categorical=DROPOUT_CATEGORICAL, numeric=DROPOUT_NUMERIC):
+    def __init__(self, df: DataFrame, categorical=DROPOUT_CATEGORICAL, numeric=DROPOUT_NUMERIC, least_gain: float | None = None):
         self.categorical, self.numeric = list(categorical), list(numeric)
         preds = self.categorical + self.numeric
         rows = df.na.drop(subset=preds + ["target"])
@@ -385,7 +385,7 @@ class DropoutModel:
         lv = self.patterns.select(*[F.array_sort(F.collect_set(p)).alias(p) for p in self.categorical]).first() \
             if self.categorical else {}
         self.design = Design.build([(p, list(lv[p])) for p in self.categorical], self.numeric)
-        fits = fit_logits(self.long, {"m": self.design}, "y", ["nonevent", "event"])
+        fits = fit_logits(self.long, {"m": self.design}, "y", ["nonevent", "event"], least_gain=least_gain)
         self.fit = fits["m"]
         tot = self.patterns.agg(F.sum("n").alias("n"), F.sum("n_event").alias("e")).first()
         self.n, self.n_event = int(tot["n"]), int(tot["e"])
