@@ -3,14 +3,15 @@
 A byte goes if any string of ``LENGTH`` bytes that covers it also starts
 elsewhere, in the same or another document. Equal strings are neighbours in a
 suffix array cut at that length. Building it over the whole corpus would take
-many times the corpus in memory and on disk, so it is built in two steps:
+many times the corpus in memory and on disk, so it is built in steps:
 
 * A difference cover samples about a tenth of the positions such that any two
   equal strings have a pair of sampled positions at the same place inside them.
   Sampled substrings that occur once rule out the suffixes around them.
-* The suffixes that are left are dealt into buckets by their value, and one
-  bucket is sorted at a time. Long ties need no comparison of bytes: suffixes
-  are ranked by fingerprints of their first ``LENGTH`` bytes.
+* Fingerprints of the suffixes that are left rule out most of the others.
+* The rest are dealt into buckets with their bytes, equal strings into the same
+  one, and one bucket is sorted at a time. Long ties are resolved by ranks of a
+  second, denser cover sample. Only strings with equal bytes count as repeated.
 
 Texts lie in blocks of bounded size. A block sends each value once, and is
 answered with one byte for each, so a passage in every document costs no more
@@ -19,12 +20,14 @@ than one value for each block.
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +40,9 @@ LENGTH = 200
 #: A perfect difference set: every difference modulo 133 occurs once.
 CYCLE = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
+#: The denser cover: every difference modulo 13 occurs once.
+STEP = 13
+DENSE = (0, 1, 3, 9)
 BLOCK_BYTES = 1 << 20
 #: Values sorted at a time.
 BUCKET_VALUES = 2_000_000
@@ -44,6 +50,8 @@ BUCKET_VALUES = 2_000_000
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: The lowest 16 bits of a value are free: 1 for repeated in its block, 15 for its place there.
+_VALUE = np.uint64((1 << 64) - (1 << 16))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -67,7 +75,7 @@ class Block:
         ``_BASE``, from differences of running sums."""
         values = _BYTES[np.frombuffer(b"".join(self.texts), np.uint8)] * _powers(_BASE, self.n)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-        return mix((sums[at + length] - sums[at]) * _powers(_INVERSE, self.n)[at]) & ~np.uint64(1)
+        return mix((sums[at + length] - sums[at]) * _powers(_INVERSE, self.n)[at]) & _VALUE
 
     def having(self, length: int, among: np.ndarray) -> np.ndarray:
         """Positions marked in ``among`` whose text goes on for ``length`` bytes."""
@@ -81,24 +89,32 @@ class Block:
         return np.cumsum(change[:-1]) > 0
 
 
-def _answered(values: np.ndarray, answers: list[dict]) -> np.ndarray:
-    """For each value, the bits that its bucket sent back: 1 repeated, 2 first seen here."""
+def _answered(values: np.ndarray, answers: list[dict] | None, field: str = "bits") -> np.ndarray:
+    """For each value, the bits that its bucket sent back: 1 repeated, 2 first
+    seen here. Or, for repeated values, the ``groups`` that their strings go to."""
     distinct, inverse = np.unique(values, return_inverse=True)
     if not len(distinct):
-        return np.zeros(0, np.uint8)
-    return np.frombuffer(b"".join(a["bits"] for a in answers), np.uint8)[inverse]
+        return np.zeros(0, np.uint32)
+    bits = np.frombuffer(b"".join(a["bits"] for a in answers), np.uint8)
+    if field == "bits":
+        return bits[inverse]
+    groups = np.zeros(len(bits), np.uint32)
+    groups[bits & 1 > 0] = np.frombuffer(b"".join(a["groups"] for a in answers), np.uint32)
+    return groups[inverse]
 
 
 def _whole(block: Block) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(t) & ~1 for t in block.texts], np.uint64)
+    """Four values for each text, parts of a cryptographic digest."""
+    digests = b"".join(hashlib.blake2b(t, digest_size=32).digest() for t in block.texts)
+    return np.frombuffer(digests, np.uint64) & _VALUE
 
 
 def _copies(block: Block, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """Texts that occur more than once, and those that aren't a later copy of another."""
     values = _whole(block)
-    bits, first = _answered(values, answers), np.zeros(len(values), bool)
+    bits, first = _answered(values, answers).reshape(-1, 4), np.zeros(len(values), bool)
     first[np.unique(values, return_index=True)[1]] = True
-    return bits & 1 > 0, first & (bits & 2 > 0)
+    return (bits & 1 > 0).all(axis=1), (first.reshape(-1, 4) & (bits & 2 > 0)).any(axis=1)
 
 
 def _sampled(block: Block, texts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +132,75 @@ def _suffixes(block: Block, texts: list[dict], samples: list[dict]) -> tuple[np.
     return at, block.fingerprints(at, LENGTH)
 
 
+def _likely(block: Block, row: dict) -> tuple[np.ndarray, list[tuple[int, int, bytes]]]:
+    """Starts of strings whose fingerprint is repeated, and the passages that they
+    form as (start, group, bytes). All strings of one fingerprint are in one group."""
+    at, values = _suffixes(block, row["whole"], row["sampled"])
+    repeated = _answered(values, row["sorted"]) & 1 > 0
+    groups, at = _answered(values, row["sorted"], "groups")[repeated], at[repeated]
+    if not len(at):
+        return at, []
+    cuts = np.flatnonzero((np.diff(at) > 1) | (groups[1:] != groups[:-1])) + 1
+    text, first, last = b"".join(block.texts), np.append(0, cuts), np.append(cuts, len(at)) - 1
+    return at, [(a, g, text[a : b + LENGTH]) for a, b, g in zip(at[first].tolist(), at[last].tolist(), groups[first].tolist(), strict=True)]
+
+
+class Suffixes:
+    """Texts of one bucket, with the ranks of their dense cover samples.
+
+    ``ranks`` orders the samples by their first 182 bytes: by 13 bytes at first,
+    then by the ranks of two samples that follow each other."""
+
+    def __init__(self, text: bytes):
+        text += bytes(STEP * 16)
+        self.words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,)).astype(np.uint64)
+        at = np.arange((len(text) - 7) // STEP - 1)[:, None] * STEP + np.array(DENSE)
+        self.ranks = self._pairs(self._ranked(self.words[at]), self._ranked(self.words[at + STEP - 8]))
+        for steps in (1, 2, 4, 6):
+            self.ranks = self._pairs(self.ranks[:-steps], self.ranks[steps:])
+        self.column = np.full(STEP, -1)
+        self.column[list(DENSE)] = range(len(DENSE))
+        both = [[next(k for k in range(STEP) if {(a + k) % STEP, (b + k) % STEP} <= set(DENSE)) for b in range(STEP)] for a in range(STEP)]
+        self.shift = np.array(both)
+
+    @staticmethod
+    def _ranked(values: np.ndarray) -> np.ndarray:
+        return np.unique(values, return_inverse=True)[1].reshape(values.shape)
+
+    def _pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self._ranked(first * (int(second.max()) + 1) + second)
+
+    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the strings of ``LENGTH`` bytes at ``a`` and ``b`` have equal bytes:
+        up to the next place where both are sampled, by rank, and at the end."""
+        shift = self.shift[a % STEP, b % STEP]
+        x, y = a + shift, b + shift
+        out = self.ranks[x // STEP, self.column[x % STEP]] == self.ranks[y // STEP, self.column[y % STEP]]
+        for k in (0, STEP - 9, LENGTH - 18, LENGTH - 10, LENGTH - 8):
+            out &= self.words[a + k] == self.words[b + k]
+        return out
+
+
+def occur_once(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, the starts of its strings that start nowhere else in ``texts``."""
+    block = Block(texts)
+    at = block.having(LENGTH, np.ones(block.n, bool))
+    values = block.fingerprints(at, LENGTH)
+    order = np.argsort(values, kind="stable")
+    at, values, joined = at[order], values[order], b"".join(texts)
+    tied = values[1:] == values[:-1]
+    equal = tied.copy()
+    equal[tied] = Suffixes(joined).equal(at[:-1][tied], at[1:][tied])
+    repeated = np.append(equal, False) | np.insert(equal, 0, False)
+    # Where different strings share a fingerprint, equal ones needn't be neighbours.
+    mixed = np.flatnonzero(np.isin(values, values[1:][tied & ~equal]))
+    strings = [joined[i : i + LENGTH] for i in at[mixed].tolist()]
+    n = Counter(strings)
+    repeated[mixed] = [n[x] > 1 for x in strings]
+    once = np.sort(at[~repeated])
+    return [x - start for x, start in zip(np.split(once, np.searchsorted(once, block.starts[1:])), block.starts, strict=True)]
+
+
 def _in_blocks(docs: DataFrame) -> DataFrame:
     """(block, ids, texts), stored in buckets by block, so that answers reach
     their block without moving texts."""
@@ -132,49 +217,85 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     blocks = docs.select("doc_id", "text").mapInArrow(run, "block long, ids array<long>, texts array<binary>")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks.write.bucketBy(buckets, "block").option("path", f"{output_dir(spark, 'repeats')}/{name}").option("compression", "zstd").saveAsTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    # The files stay; only the name is needed no more.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
-def _ask(blocks: DataFrame, values: Callable[[Block, dict], np.ndarray], expected: int, name: str) -> DataFrame:
-    """(block, ``name``): for the values of each block, sorted and distinct, which
-    are repeated anywhere. Buckets are ranges of values, sorted one at a time."""
+def _ask(blocks: DataFrame, values: Callable[[Block, dict], tuple[np.ndarray, np.ndarray]], expected: int, name: str, *fields: str) -> DataFrame:
+    """``blocks`` with a column ``name``: for the values of each block, sorted and
+    distinct, which are repeated anywhere. ``values`` returns places and values.
+    Buckets are ranges of values, sorted one at a time."""
     buckets = max(1, expected // BUCKET_VALUES)
-    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
+    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64) & _VALUE
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                distinct, n = np.unique(values(Block(row["texts"]), row), return_counts=True)
-                parts = np.split(distinct | (n > 1), np.searchsorted(distinct, edges))
-                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array([row["block"]] * buckets), pa.array([p.tobytes() for p in parts])], names=["bucket", "block", "sent"])
+                at, found = values(Block(row["texts"]), row)
+                found = np.sort(found | (at.astype(np.uint64) >> np.uint64(10) & np.uint64(0x7FFF)) << np.uint64(1))
+                same = found[1:] & _VALUE == found[:-1] & _VALUE
+                distinct = (found | np.append(same, False)[: len(found)])[np.insert(~same, 0, True)[: len(found)]]
+                parts = {i: p.tobytes() for i, p in enumerate(np.split(distinct, np.searchsorted(distinct, edges))) if len(p)}
+                yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()), pa.array(list(parts.values()), pa.binary())], names=["bucket", "block", "sent"])
 
     def answer(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         sizes = [len(r[2]) // 8 for r in rows]
         sent = np.frombuffer(b"".join(r[2] for r in rows), np.uint64)
-        order = np.argsort(sent >> np.uint64(1), kind="stable")
-        ranked = sent[order] >> np.uint64(1)
+        order = np.argsort(sent >> np.uint64(16), kind="stable")
+        ranked = sent[order] >> np.uint64(16)
         same = ranked[1:] == ranked[:-1]
+        new = np.insert(~same, 0, True)
         bits = np.zeros(len(sent), np.uint8)
-        bits[order] = np.append(same, False)[: len(sent)] | np.insert(same, 0, False)[: len(sent)]
+        bits[order] = np.append(same, False) | ~new | new.astype(np.uint8) << 1
         bits |= (sent & np.uint64(1)).astype(np.uint8)
-        bits[order] |= np.where(np.insert(~same, 0, True)[: len(sent)], 2, 0).astype(np.uint8)
-        back = np.split(bits, np.cumsum(sizes)[:-1])
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows]), pa.array([r[0] for r in rows], pa.int32()), pa.array([b.tobytes() for b in back])], names=["block", "bucket", "bits"])
+        # The group of a value is named for the place where it was seen first.
+        place = np.repeat(np.array([r[1] for r in rows], np.uint64), sizes) << np.uint64(15) | sent >> np.uint64(1) & np.uint64(0x7FFF)
+        groups = np.zeros(len(sent), np.uint32)
+        groups[order] = (mix(place[order[new]]) >> np.uint64(33))[np.cumsum(new) - 1]
+        cuts = np.cumsum(sizes)[:-1]
+        back = [(b.tobytes(), g[b & 1 > 0].tobytes()) for b, g in zip(np.split(bits, cuts), np.split(groups, cuts), strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows]), pa.array([r[0] for r in rows], pa.int32()), *map(pa.array, zip(*back, strict=True))], names=["block", "bucket", "bits", "groups"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, bytes]] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if rows and rows[0][0] != row[0]:
-                    yield answer(rows)
-                    rows = []
-                rows.append(row)
-        if rows:
-            yield answer(rows)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, bucket in groupby(rows, lambda row: row[0]):
+            yield answer(list(bucket))
 
     sent = blocks.mapInArrow(send, "bucket int, block long, sent binary").repartition(buckets, "bucket").sortWithinPartitions("bucket", "block")
-    back = sent.mapInArrow(sort, "block long, bucket int, bits binary")
-    return cut_lineage(back.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "bits"))).alias(name)))
+    back = sent.mapInArrow(sort, "block long, bucket int, bits binary, groups binary")
+    answers = back.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "bits", *fields))).alias(name))
+    return blocks.join(cut_lineage(answers), "block", "left")
+
+
+def _compare(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with a column ``unlike``: passages with strings that share the
+    fingerprint of others, but not their bytes, and the starts of these strings."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = Counter((group, text) for _, group, text in _likely(Block(row["texts"]), row)[1])
+                columns = [[g for g, _ in found], [t for _, t in found], [row["block"]] * len(found), list(found.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()), strict=True)], names=["group", "text", "block", "n"])
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, group in groupby(rows, lambda row: row[0]):
+            n, block = Counter(), {}
+            for _, text, sender, times in group:
+                n[text] += times
+                block[text] = sender
+            texts = list(n)
+            # A passage that was sent twice is repeated as a whole.
+            out = [(block[t], t, x.tobytes()) for t, x in zip(texts, occur_once(texts), strict=True) if n[t] == 1 and len(x)]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names=["block", "text", "starts"])
+
+    sent = blocks.mapInArrow(send, "group long, text binary, block long, n long").repartition("group").sortWithinPartitions("group")
+    unlike = sent.mapInArrow(sort, "block long, text binary, starts binary").groupBy("block").agg(F.collect_list(F.struct("text", "starts")).alias("unlike"))
+    return blocks.join(cut_lineage(unlike), "block", "left")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -188,19 +309,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     blocks = _in_blocks(docs)
     n_bytes = F.aggregate("texts", F.lit(0).cast("long"), lambda a, x: a + F.octet_length(x))
     size, n_texts = (x or 0 for x in blocks.select(F.sum(n_bytes), F.sum(F.size("texts"))).first())
-    texts = _ask(blocks, lambda b, r: _whole(b), n_texts, "whole")
-    blocks = blocks.join(texts, "block")
-    samples = _ask(blocks, lambda b, r: _sampled(b, r["whole"])[1], size * len(COVER) // CYCLE, "sampled")
-    blocks = blocks.join(samples, "block")
-    suffixes = _ask(blocks, lambda b, r: _suffixes(b, r["whole"], r["sampled"])[1], size // 8, "sorted")
+    blocks = _ask(blocks, lambda b, r: (np.zeros(4 * len(b.texts), np.int64), _whole(b)), 4 * n_texts, "whole")
+    blocks = _ask(blocks, lambda b, r: _sampled(b, r["whole"]), size * len(COVER) // CYCLE, "sampled")
+    blocks = _ask(blocks, lambda b, r: _suffixes(b, r["whole"], r["sampled"]), size // 8, "sorted", "groups")
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["texts"])
-                at, values = _suffixes(block, row["whole"], row["sampled"])
-                gone = block.spread(at[_answered(values, row["sorted"]) & 1 > 0], 0, LENGTH)
+                at, passages = _likely(block, row)
+                unlike = {x["text"]: np.frombuffer(x["starts"], np.int64) for x in row["unlike"] or []}
+                wrong = [unlike[text] + start for start, _, text in passages if text in unlike]
+                gone = block.spread(np.setdiff1d(at, np.concatenate(wrong)) if wrong else at, 0, LENGTH)
                 gone |= np.repeat(_copies(block, row["whole"])[0] & (block.sizes >= LENGTH), block.sizes)
                 out = []
                 for doc_id, text, start in zip(row["ids"], row["texts"], block.starts, strict=True):
@@ -213,4 +334,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         out.append((doc_id, len(text), 0, 0, text))
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
 
-    return blocks.join(suffixes, "block").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _compare(blocks).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -4,6 +4,7 @@ import base64
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,17 +119,52 @@ def test_removed_bytes_are_those_of_repeated_strings(docs, empty):
 def test_hashes_of_whole_texts_are_dealt_into_buckets(docs, monkeypatch):
     expected, ask, usual = {}, repeats._ask, repeats.BUCKET_VALUES
 
-    def spy(blocks, values, n, name):
+    def spy(blocks, values, n, name, *fields):
         expected[name] = n
         monkeypatch.setattr(repeats, "BUCKET_VALUES", 2 if name == "whole" else usual)
-        return ask(blocks, values, n, name)
+        return ask(blocks, values, n, name, *fields)
 
     monkeypatch.setattr(repeats, "_ask", spy)
     removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs.where("doc_id in (0, 1, 3, 6, 9)")).collect()}
-    assert expected["whole"] == 6
+    assert expected["whole"] == 4 * 6  # four values for each text
     assert removed[0] == removed[1] == len(PASSAGE) and removed[3] == len(TEXTS[3]) and removed[6] == 0
 
 
+def test_strings_with_one_fingerprint_are_told_apart_by_their_bytes(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [rng.choice([97, 98], n).astype(np.uint8).tobytes() for n in (200, 200, 230, 290)]
+    texts += [texts[3][40:260], b"ab" * 150, texts[0][:199] + b"c", b"c" + texts[0][1:], texts[2][:100] + b"c" + texts[2][101:]]
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    once = [[i for i in range(len(t) - 199) if seen[t[i : i + 200]] == 1] for t in texts]
+    assert [x.tolist() for x in repeats.occur_once(texts)] == once
+    # Fingerprints that are all the same, or one of three.
+    for kinds in (1, 3):
+        monkeypatch.setattr(repeats.Block, "fingerprints", lambda self, at, length, kinds=kinds: (at % kinds).astype(np.uint64))
+        assert [x.tolist() for x in repeats.occur_once(texts)] == once
+
+
+def test_texts_that_share_a_fingerprint_only_lose_nothing(spark):
+    common = " ".join(map(str, range(100, 149)))[:193]
+    # Found by trying 40 million endings.
+    texts = [f"{common}{end}" for end in ("icglwnc", "nipdezf", "nyazusd", "yqilqjo", "nothing")]
+    values = repeats.Block([t.encode() for t in texts]).fingerprints(np.arange(5) * 200, 200)
+    assert values[0] == values[1] and values[2] == values[3] and len(set(values)) == 3
+    texts += [f"Once more: {texts[2]}", f"{texts[4]} again"]
+    removed = [r.n_removed for r in repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert removed == [0, 0, 200, 0, 200, 200, 200]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("text_blocks")]
+
+
+def test_dense_cover_samples_compare_whole_strings():
+    text = bytes(np.random.default_rng(4).integers(97, 123, 260, np.uint8))
+    for at in range(200):
+        other = text[:30 + at] + b"-" + text[31 + at :]
+        for gap in range(13):
+            both = repeats.Suffixes(text + b"." * gap + other + text)
+            a, b, c = (np.array([30 + n]) for n in (0, 260 + gap, 520 + gap))
+            assert not both.equal(a, b)[0] and both.equal(a, c)[0]
+
+
 def test_every_token_is_packed_once(docs, empty):
     import os
 
