@@ -44,13 +44,17 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 STEP = 13
 DENSE = (0, 1, 3, 9)
 BLOCK_BYTES = 1 << 20
+#: Text of the corpus for each group of passages that are compared.
+GROUP_BYTES = 1 << 20
 #: Values sorted at a time.
 BUCKET_VALUES = 2_000_000
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-#: The lowest 16 bits of a value are free: 1 for repeated in its block, 15 for its place there.
+#: The lowest 16 bits of a value are free: 1 for repeated in its block, 15 for its
+#: place there, in steps of ``PLACE_BYTES``.
+PLACE_BYTES = 1 << 13
 _VALUE = np.uint64((1 << 64) - (1 << 16))
 
 
@@ -60,6 +64,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: those alike compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(sent: bytes) -> np.ndarray:
+    return np.frombuffer(sent, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 class Block:
     """Texts side by side. ``ends`` has the end of each byte's own text."""
 
@@ -89,18 +102,21 @@ class Block:
         return np.cumsum(change[:-1]) > 0
 
 
-def _answered(values: np.ndarray, answers: list[dict] | None, field: str = "bits") -> np.ndarray:
-    """For each value, the bits that its bucket sent back: 1 repeated, 2 first
-    seen here. Or, for repeated values, the ``groups`` that their strings go to."""
+def _answered(values: np.ndarray, answers: list[dict] | None) -> np.ndarray:
+    """For each value, the bits that its bucket sent back: 1 repeated, 2 first seen here."""
+    distinct, inverse = np.unique(values, return_inverse=True)
+    if not len(distinct):
+        return np.zeros(0, np.uint8)
+    return np.frombuffer(b"".join(a["bits"] for a in answers), np.uint8)[inverse]
+
+
+def _groups(values: np.ndarray, answers: list[dict]) -> np.ndarray:
+    """The groups that the strings of repeated ``values`` go to."""
     distinct, inverse = np.unique(values, return_inverse=True)
     if not len(distinct):
-        return np.zeros(0, np.uint32)
-    bits = np.frombuffer(b"".join(a["bits"] for a in answers), np.uint8)
-    if field == "bits":
-        return bits[inverse]
-    groups = np.zeros(len(bits), np.uint32)
-    groups[bits & 1 > 0] = np.frombuffer(b"".join(a["groups"] for a in answers), np.uint32)
-    return groups[inverse]
+        return np.zeros(0, np.uint8)
+    found = b"".join(a["groups"] for a in answers)
+    return np.frombuffer(found, f"u{len(found) // len(distinct)}")[inverse]
 
 
 def _whole(block: Block) -> np.ndarray:
@@ -132,17 +148,18 @@ def _suffixes(block: Block, texts: list[dict], samples: list[dict]) -> tuple[np.
     return at, block.fingerprints(at, LENGTH)
 
 
-def _likely(block: Block, row: dict) -> tuple[np.ndarray, list[tuple[int, int, bytes]]]:
-    """Starts of strings whose fingerprint is repeated, and the passages that they
-    form as (start, group, bytes). All strings of one fingerprint are in one group."""
+def _passages(block: Block, row: dict) -> dict[tuple[int, bytes], list[int]]:
+    """Starts of the passages that these strings form, by group and bytes. All
+    strings of one fingerprint are in one group."""
     at, values = _suffixes(block, row["whole"], row["sampled"])
-    repeated = _answered(values, row["sorted"]) & 1 > 0
-    groups, at = _answered(values, row["sorted"], "groups")[repeated], at[repeated]
-    if not len(at):
-        return at, []
-    cuts = np.flatnonzero((np.diff(at) > 1) | (groups[1:] != groups[:-1])) + 1
-    text, first, last = b"".join(block.texts), np.append(0, cuts), np.append(cuts, len(at)) - 1
-    return at, [(a, g, text[a : b + LENGTH]) for a, b, g in zip(at[first].tolist(), at[last].tolist(), groups[first].tolist(), strict=True)]
+    repeated, out = _answered(values, row["sorted"]) & 1 > 0, {}
+    at, groups = at[repeated], _groups(values[repeated], row["groups"])
+    if len(at):
+        cuts = np.flatnonzero((np.diff(at) > 1) | (groups[1:] != groups[:-1])) + 1
+        text, first, last = b"".join(block.texts), np.append(0, cuts), np.append(cuts, len(at)) - 1
+        for a, b, g in zip(at[first].tolist(), at[last].tolist(), groups[first].tolist(), strict=True):
+            out.setdefault((g, text[a : b + LENGTH]), []).append(a)
+    return out
 
 
 class Suffixes:
@@ -223,10 +240,10 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     return table
 
 
-def _ask(blocks: DataFrame, values: Callable[[Block, dict], tuple[np.ndarray, np.ndarray]], expected: int, name: str, *fields: str) -> DataFrame:
+def _ask(blocks: DataFrame, values: Callable[[Block, dict], tuple[np.ndarray, np.ndarray]], expected: int, name: str, groups: int = 0) -> DataFrame:
     """``blocks`` with a column ``name``: for the values of each block, sorted and
-    distinct, which are repeated anywhere. ``values`` returns places and values.
-    Buckets are ranges of values, sorted one at a time."""
+    distinct, which are repeated anywhere, and in which of ``groups`` groups, if any.
+    ``values`` returns places and values. Buckets are ranges of values, sorted one at a time."""
     buckets = max(1, expected // BUCKET_VALUES)
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64) & _VALUE
 
@@ -234,15 +251,17 @@ def _ask(blocks: DataFrame, values: Callable[[Block, dict], tuple[np.ndarray, np
         for batch in batches:
             for row in batch.to_pylist():
                 at, found = values(Block(row["texts"]), row)
-                found = np.sort(found | (at.astype(np.uint64) >> np.uint64(10) & np.uint64(0x7FFF)) << np.uint64(1))
+                if groups:
+                    found = found | (at // PLACE_BYTES % (1 << 15) << 1).astype(np.uint64)
+                found = np.sort(found)
                 same = found[1:] & _VALUE == found[:-1] & _VALUE
                 distinct = (found | np.append(same, False)[: len(found)])[np.insert(~same, 0, True)[: len(found)]]
-                parts = {i: p.tobytes() for i, p in enumerate(np.split(distinct, np.searchsorted(distinct, edges))) if len(p)}
+                parts = {i: _packed(p) for i, p in enumerate(np.split(distinct, np.searchsorted(distinct, edges))) if len(p)}
                 yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()), pa.array(list(parts.values()), pa.binary())], names=["bucket", "block", "sent"])
 
     def answer(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         sizes = [len(r[2]) // 8 for r in rows]
-        sent = np.frombuffer(b"".join(r[2] for r in rows), np.uint64)
+        sent = np.concatenate([_unpacked(r[2]) for r in rows])
         order = np.argsort(sent >> np.uint64(16), kind="stable")
         ranked = sent[order] >> np.uint64(16)
         same = ranked[1:] == ranked[:-1]
@@ -250,13 +269,15 @@ def _ask(blocks: DataFrame, values: Callable[[Block, dict], tuple[np.ndarray, np
         bits = np.zeros(len(sent), np.uint8)
         bits[order] = np.append(same, False) | ~new | new.astype(np.uint8) << 1
         bits |= (sent & np.uint64(1)).astype(np.uint8)
-        # The group of a value is named for the place where it was seen first.
-        place = np.repeat(np.array([r[1] for r in rows], np.uint64), sizes) << np.uint64(15) | sent >> np.uint64(1) & np.uint64(0x7FFF)
-        groups = np.zeros(len(sent), np.uint32)
-        groups[order] = (mix(place[order[new]]) >> np.uint64(33))[np.cumsum(new) - 1]
         cuts = np.cumsum(sizes)[:-1]
-        back = [(b.tobytes(), g[b & 1 > 0].tobytes()) for b, g in zip(np.split(bits, cuts), np.split(groups, cuts), strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows]), pa.array([r[0] for r in rows], pa.int32()), *map(pa.array, zip(*back, strict=True))], names=["block", "bucket", "bits", "groups"])
+        back = {"block": [r[1] for r in rows], "bucket": pa.array([r[0] for r in rows], pa.int32()), "bits": [b.tobytes() for b in np.split(bits, cuts)]}
+        if groups:
+            # The group of a value depends on the place where it was seen first.
+            place = np.repeat(np.array([r[1] for r in rows], np.uint64), sizes) << np.uint64(15) | sent >> np.uint64(1) & np.uint64(0x7FFF)
+            group = np.zeros(len(sent), np.min_scalar_type(groups))
+            group[order] = (mix(place[order[new]]) % np.uint64(groups))[np.cumsum(new) - 1]
+            back["groups"] = [g[b & 1 > 0].tobytes() for b, g in zip(np.split(bits, cuts), np.split(group, cuts), strict=True)]
+        return pa.RecordBatch.from_pydict(back)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
@@ -264,38 +285,38 @@ def _ask(blocks: DataFrame, values: Callable[[Block, dict], tuple[np.ndarray, np
             yield answer(list(bucket))
 
     sent = blocks.mapInArrow(send, "bucket int, block long, sent binary").repartition(buckets, "bucket").sortWithinPartitions("bucket", "block")
-    back = sent.mapInArrow(sort, "block long, bucket int, bits binary, groups binary")
-    answers = back.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "bits", *fields))).alias(name))
+    back = sent.mapInArrow(sort, "block long, bucket int, bits binary" + (", groups binary" if groups else ""))
+    bits = [F.array_sort(F.collect_list(F.struct("bucket", x))).alias(c) for x, c in (("bits", name), ("groups", "groups")) if x in back.columns]
+    answers = back.groupBy("block").agg(*bits)
     return blocks.join(cut_lineage(answers), "block", "left")
 
 
 def _compare(blocks: DataFrame) -> DataFrame:
-    """``blocks`` with a column ``unlike``: passages with strings that share the
-    fingerprint of others, but not their bytes, and the starts of these strings."""
+    """(block, unlike): starts of strings that share the fingerprint of others, but
+    not their bytes."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = Counter((group, text) for _, group, text in _likely(Block(row["texts"]), row)[1])
-                columns = [[g for g, _ in found], [t for _, t in found], [row["block"]] * len(found), list(found.values())]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()), strict=True)], names=["group", "text", "block", "n"])
+                found = [(group, text, row["block"], at[0], len(at)) for (group, text), at in _passages(Block(row["texts"]), row).items()]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names=["group", "text", "block", "at", "n"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for _, group in groupby(rows, lambda row: row[0]):
-            n, block = Counter(), {}
-            for _, text, sender, times in group:
+            n, place = Counter(), {}
+            for _, text, block, at, times in group:
                 n[text] += times
-                block[text] = sender
-            texts = list(n)
+                place[text] = block, at
             # A passage that was sent twice is repeated as a whole.
-            out = [(block[t], t, x.tobytes()) for t, x in zip(texts, occur_once(texts), strict=True) if n[t] == 1 and len(x)]
+            once = zip(n, occur_once(list(n)), strict=True)
+            out = [(place[text][0], (place[text][1] + starts).tobytes()) for text, starts in once if n[text] == 1 and len(starts)]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names=["block", "text", "starts"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names=["block", "starts"])
 
-    sent = blocks.mapInArrow(send, "group long, text binary, block long, n long").repartition("group").sortWithinPartitions("group")
-    unlike = sent.mapInArrow(sort, "block long, text binary, starts binary").groupBy("block").agg(F.collect_list(F.struct("text", "starts")).alias("unlike"))
-    return blocks.join(cut_lineage(unlike), "block", "left")
+    sent = blocks.mapInArrow(send, "group long, text binary, block long, at long, n long").repartition("group").sortWithinPartitions("group")
+    return cut_lineage(sent.mapInArrow(sort, "block long, starts binary").groupBy("block").agg(F.collect_list("starts").alias("unlike")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -311,17 +332,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size, n_texts = (x or 0 for x in blocks.select(F.sum(n_bytes), F.sum(F.size("texts"))).first())
     blocks = _ask(blocks, lambda b, r: (np.zeros(4 * len(b.texts), np.int64), _whole(b)), 4 * n_texts, "whole")
     blocks = _ask(blocks, lambda b, r: _sampled(b, r["whole"]), size * len(COVER) // CYCLE, "sampled")
-    blocks = _ask(blocks, lambda b, r: _suffixes(b, r["whole"], r["sampled"]), size // 8, "sorted", "groups")
+    blocks = _ask(blocks, lambda b, r: _suffixes(b, r["whole"], r["sampled"]), size // 8, "sorted", 1 + size // GROUP_BYTES)
+    blocks = blocks.drop("groups").join(_compare(blocks), "block", "left")
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["texts"])
-                at, passages = _likely(block, row)
-                unlike = {x["text"]: np.frombuffer(x["starts"], np.int64) for x in row["unlike"] or []}
-                wrong = [unlike[text] + start for start, _, text in passages if text in unlike]
-                gone = block.spread(np.setdiff1d(at, np.concatenate(wrong)) if wrong else at, 0, LENGTH)
+                at, values = _suffixes(block, row["whole"], row["sampled"])
+                at = at[_answered(values, row["sorted"]) & 1 > 0]
+                if row["unlike"]:
+                    at = np.setdiff1d(at, np.frombuffer(b"".join(row["unlike"]), np.int64))
+                gone = block.spread(at, 0, LENGTH)
                 gone |= np.repeat(_copies(block, row["whole"])[0] & (block.sizes >= LENGTH), block.sizes)
                 out = []
                 for doc_id, text, start in zip(row["ids"], row["texts"], block.starts, strict=True):
@@ -334,4 +357,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         out.append((doc_id, len(text), 0, 0, text))
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
 
-    return _compare(blocks).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocks.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -119,10 +119,10 @@ def test_removed_bytes_are_those_of_repeated_strings(docs, empty):
 def test_hashes_of_whole_texts_are_dealt_into_buckets(docs, monkeypatch):
     expected, ask, usual = {}, repeats._ask, repeats.BUCKET_VALUES
 
-    def spy(blocks, values, n, name, *fields):
+    def spy(blocks, values, n, name, *groups):
         expected[name] = n
         monkeypatch.setattr(repeats, "BUCKET_VALUES", 2 if name == "whole" else usual)
-        return ask(blocks, values, n, name, *fields)
+        return ask(blocks, values, n, name, *groups)
 
     monkeypatch.setattr(repeats, "_ask", spy)
     removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs.where("doc_id in (0, 1, 3, 6, 9)")).collect()}
