@@ -10,7 +10,7 @@ the subsets of a row's items and the rule antecedents, never a theta join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.items import joined, nonempty_subsets
@@ -45,38 +45,42 @@ def frequent_itemsets(transactions: DataFrame, items_col: str = "items", min_cou
                     (F.col("n") / F.lit(float(total))).alias("support")))
 
 
-def association_rules(itemsets: DataFrame, total: int, min_lift: float = 1.0) -> DataFrame:
+def association_rules(itemsets: DataFrame, total: int | Column, min_lift: float = 1.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Every split A -> S minus A of a frequent set S (size >= 2) with lift at
     least ``min_lift``; lift >= 1 is judged exactly on integer counts.
 
     Both sides of a frequent set are frequent, so their counts come from two
-    equi-joins with the item-set table.
+    equi-joins with the item-set table. With columns ``by``, each of their groups
+    has rules of its own, and ``total`` is a column.
     """
-    base = itemsets.select("itemset", "n")
+    base = itemsets.select(*by, "itemset", "n")
+    total, share = F.lit(total), F.lit(total).cast("double")
     splits = (itemsets.where(F.col("size") >= 2)
-              .select(F.col("itemset").alias("s"), F.col("n").alias("n_ab"),
+              .select(*by, *([total.alias("_total")] if by else []), F.col("itemset").alias("s"), F.col("n").alias("n_ab"),
                       F.explode(nonempty_subsets(F.col("itemset"))).alias("antecedent"))
               .where(F.size("antecedent") < F.size("s"))
               .withColumn("consequent", F.array_except("s", "antecedent")))
-    a = base.select(F.col("itemset").alias("antecedent"), F.col("n").alias("n_a"))
-    b = base.select(F.col("itemset").alias("consequent"), F.col("n").alias("n_b"))
-    rules = splits.join(a, "antecedent").join(b, "consequent")
+    if by:
+        total, share = F.col("_total"), F.col("_total").cast("double")
+    a = base.select(*by, F.col("itemset").alias("antecedent"), F.col("n").alias("n_a"))
+    b = base.select(*by, F.col("itemset").alias("consequent"), F.col("n").alias("n_b"))
+    rules = splits.join(a, [*by, "antecedent"]).join(b, [*by, "consequent"])
     big = "decimal(38,0)"
     if min_lift == 1.0:
-        keep = (F.col("n_ab").cast(big) * F.lit(total).cast(big)) >= (F.col("n_a").cast(big) * F.col("n_b").cast(big))
+        keep = (F.col("n_ab").cast(big) * total.cast(big)) >= (F.col("n_a").cast(big) * F.col("n_b").cast(big))
     else:
-        keep = F.col("n_ab") * F.lit(float(total)) >= F.lit(min_lift) * F.col("n_a") * F.col("n_b")
+        keep = F.col("n_ab") * share >= F.lit(min_lift) * F.col("n_a") * F.col("n_b")
     return rules.where(keep).select(
-        "antecedent", "consequent", "n_ab", "n_a", "n_b",
-        (F.col("n_ab") / F.lit(float(total))).alias("support"),
+        *by, "antecedent", "consequent", "n_ab", "n_a", "n_b",
+        (F.col("n_ab") / share).alias("support"),
         (F.col("n_ab") / F.col("n_a")).alias("confidence"),
-        (F.col("n_ab") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+        (F.col("n_ab") * share / (F.col("n_a") * F.col("n_b"))).alias("lift"))
 
 
-def class_rules(rules: DataFrame, classes: dict[str, str], single_consequent: bool = False) -> DataFrame:
+def class_rules(rules: DataFrame, classes: dict[str, str], single_consequent: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Rules whose consequent contains a class item; ``classes`` maps class
     letter to its item.  Ranked per class by confidence, antecedent size
-    (larger first), then antecedent and consequent text."""
+    (larger first), then antecedent and consequent text; within each group of ``by``."""
     cls = None
     for letter, it in classes.items():
         cond = F.array_contains("consequent", it)
@@ -86,23 +90,24 @@ def class_rules(rules: DataFrame, classes: dict[str, str], single_consequent: bo
         out = out.where(F.size("consequent") == 1)
     # The rule set is bounded by the item vocabulary, not by the row count, so a
     # per-class window is a small task.
-    w = Window.partitionBy("class").orderBy(F.desc("confidence"), F.desc(F.size("antecedent")),
+    w = Window.partitionBy(*by, "class").orderBy(F.desc("confidence"), F.desc(F.size("antecedent")),
                                             joined(F.col("antecedent")), joined(F.col("consequent")))
     return out.withColumn("rank", F.row_number().over(w))
 
 
-def prune_rules(ranked: DataFrame) -> DataFrame:
+def prune_rules(ranked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Drop a rule when a higher-ranked rule of its class has an antecedent
-    containing all of its items; number survivors per class (``T1``, ...).
+    containing all of its items; number survivors per class (``T1``, ...), within
+    each group of ``by``.
 
     Each rule lists the subsets of its antecedent with its rank; the best rank
     holding a given antecedent as a subset tells whether a higher rule covers
     it -- an equi-join instead of a pairwise containment test.
     """
-    holders = (ranked.select("class", "rank", F.explode(nonempty_subsets(F.col("antecedent"))).alias("antecedent"))
-               .groupBy("class", "antecedent").agg(F.min("rank").alias("best")))
-    kept = ranked.join(holders, ["class", "antecedent"]).where(F.col("best") == F.col("rank")).drop("best")
-    w = Window.partitionBy("class").orderBy("rank")
+    holders = (ranked.select(*by, "class", "rank", F.explode(nonempty_subsets(F.col("antecedent"))).alias("antecedent"))
+               .groupBy(*by, "class", "antecedent").agg(F.min("rank").alias("best")))
+    kept = ranked.join(holders, [*by, "class", "antecedent"]).where(F.col("best") == F.col("rank")).drop("best")
+    w = Window.partitionBy(*by, "class").orderBy("rank")
     num = F.row_number().over(w)
     return kept.withColumn("rule_no", num).withColumn("rule_id", F.concat(F.col("class"), F.col("rule_no").cast("string")))
 

@@ -96,24 +96,28 @@ def theft_watch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rule mining
 
+def report_items():
+    """Sorted items of a report: arrest, kind of store, month and police watch."""
+    ts = F.col("occurred_at")
+    return F.array_sort(F.array(
+        item("Arrest", bool_text(F.col("arrest"))),
+        item("Location Description", F.col("location")),
+        item("Month", F.month(ts)),
+        item("Police Watch", hour_label(F.hour(ts))),
+    ))
+
+
 def watch_items(reports: DataFrame, year: int = RULE_YEAR) -> DataFrame:
     """Item sets of retail reports of one year on the training and test beats.
 
     ``reports`` holds one version per report with ``occurred_at`` (parsed
     local time) and ``location`` (cleaned location text).
     """
-    ts = F.col("occurred_at")
     split = (F.when(F.col("beat").isin(*TRAIN_BEATS), F.lit("train"))
              .when(F.col("beat").isin(*TEST_BEATS), F.lit("test")))
     kept = reports.where((F.col("year") == year) & F.col("location").isin(*RETAIL_LOCATIONS)
                          & F.col("beat").isin(*TRAIN_BEATS, *TEST_BEATS))
-    items = F.array_sort(F.array(
-        item("Arrest", bool_text(F.col("arrest"))),
-        item("Location Description", F.col("location")),
-        item("Month", F.month(ts)),
-        item("Police Watch", hour_label(F.hour(ts))),
-    ))
-    return kept.select("report_id", split.alias("split"), items.alias("items"), "arrest")
+    return kept.select("report_id", split.alias("split"), report_items().alias("items"), "arrest")
 
 
 def parsed_latest(raw: DataFrame) -> DataFrame:
