@@ -4,6 +4,7 @@ later periods."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,15 @@ def compare_distances(points: DataFrame, k: int, trials: int, seed: int, max_ite
     """k-means by each distance: its name, centres, sizes, squared distances to the own
     centre, whether the centres are their customers' means, and how far it agrees with
     the Euclidean clustering."""
-    centres = {}
-    for metric in km.METRICS:
+    def fit(metric: str) -> np.ndarray:
         models = km.fit_kmeans(points, "customer_id", FEATURES, [k], trials, seed, max_iter, metric=metric)
         # Trials that came to rest go before others.
         best = min(models, key=lambda m: (not m.converged, m.wcss, m.trial), default=None)
-        centres[metric] = best.centroids if best else np.zeros((0, len(FEATURES)))
+        return best.centroids if best else np.zeros((0, len(FEATURES)))
+
+    points.count()  # fills the cache once for all distances, whose passes run side by side
+    with ThreadPoolExecutor(len(km.METRICS)) as pool:
+        centres = dict(zip(km.METRICS, pool.map(fit, km.METRICS)))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
