@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import scorecard as card
 from quarry.operators.scorecard import scorecard
 
 
@@ -32,3 +33,14 @@ def test_three_models(spark):
     for model, values in want.items():
         assert found[model] == pytest.approx(values), model
     assert scorecard(scored.where(F.lit(False)), ["model"]).count() == 0
+
+
+def test_equal_rows_are_counted_before_they_are_compared(spark, monkeypatch):
+    seen, areas = [], card.areas_under_roc
+    monkeypatch.setattr(card, "areas_under_roc", lambda scores, keys: seen.append(scores.count()) or areas(scores, keys))
+    actual = F.when(F.col("id") % 4 == 0, "x").otherwise("y")
+    scored = spark.range(400).select(F.lit("m").alias("model"), actual.alias("actual"), F.lit("y").alias("predicted"),
+                                     F.create_map(F.lit("x"), F.lit(0.25), F.lit("y"), F.lit(0.75)).alias("p"))
+    row = scorecard(scored, ["model"]).first()
+    assert (row.n, row.labels, row.accuracy, row.auc) == (400, 2, 0.75, 0.5)
+    assert seen == [4]  # two kinds of rows, each against two labels
