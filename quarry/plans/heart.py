@@ -122,56 +122,57 @@ def heart_predictor_association(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- subset search
 
-def _search_fn(levels_idx: np.ndarray, weights: np.ndarray, y: np.ndarray,
-               log_cond: np.ndarray, log_prior: np.ndarray, names: list[str]):
-    """Per batch of masks: posteriors of every pattern under the subset model
-    (log-space sums as one matrix product), then accuracy, one-vs-rest AUC
-    (ties count half), RASE and the confusion counts."""
-    n_pred, n_pat = levels_idx.shape
-    n_lab = log_prior.shape[0]
-    # Per predictor and pattern: log cond of the pattern's level for each label.
-    per = np.stack([log_cond[i][levels_idx[i]] for i in range(n_pred)])  # (p, P, J)
-    per = per.reshape(n_pred, n_pat * n_lab)
-    total_w = weights.sum()
-    yi = y
-
-    def auc_of(scores: np.ndarray, pos: np.ndarray) -> float:
-        wp, wn = weights * pos, weights * (~pos)
-        P, N = wp.sum(), wn.sum()
-        if P == 0 or N == 0:
-            return float("nan")
-        vals, inv = np.unique(scores, return_inverse=True)
-        pos_v = np.bincount(inv, weights=wp, minlength=len(vals))
-        neg_v = np.bincount(inv, weights=wn, minlength=len(vals))
-        below = np.cumsum(neg_v) - neg_v
-        return float((pos_v * (below + 0.5 * neg_v)).sum() / (P * N))
-
-    batch = max(1, int(2e7 // max(1, n_pat * n_lab)))
+def _collapse(levels: np.ndarray, counts: np.ndarray, chosen: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns (levels: predictors x patterns, counts: patterns x labels) that agree in
+    the chosen predictors counted as one; their other levels then mean nothing."""
+    code, size = np.zeros(len(counts), np.int64), 1
+    for i in chosen:
+        code, size = code * (int(levels[i].max()) + 1) + levels[i], size * (int(levels[i].max()) + 1)
+        if size > 2 * len(counts):
+            seen, code = np.unique(code, return_inverse=True)
+            size = len(seen)
+    one = np.full(size, -1)
+    one[code] = np.arange(len(code))
+    found = one >= 0
+    return levels[:, one[found]], np.stack([np.bincount(code, n, size)[found] for n in counts.T], axis=1)
+
+
+def _auc(scores: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> float:
+    """Area under the ROC curve of scores that stand for ``pos`` and ``neg`` rows."""
+    every = pos.sum() * neg.sum()
+    if every == 0:
+        return float("nan")
+    vals, inv = np.unique(scores, return_inverse=True)
+    pos_v, neg_v = (np.bincount(inv, weights=n, minlength=len(vals)) for n in (pos, neg))
+    below = np.cumsum(neg_v) - neg_v
+    return float((pos_v * (below + 0.5 * neg_v)).sum() / every)
+
+
+def _search_fn(levels: np.ndarray, counts: np.ndarray, log_cond: list[np.ndarray], log_prior: np.ndarray, names: list[str]):
+    """Per mask: posteriors of every pattern of its predictors, then accuracy,
+    one-vs-rest AUC (ties count half), RASE and the confusion counts."""
+    total = counts.sum()
+    chosen_by = lambda mask: [i for i in range(len(names)) if mask >> i & 1]
 
     def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in it:
-            masks = pdf["mask"].to_numpy(np.int64)
-            out = []
-            for lo in range(0, len(masks), batch):
-                mb = masks[lo:lo + batch]
-                bits = ((mb[:, None] >> np.arange(n_pred)[None, :]) & 1).astype(float)
-                logj = (bits @ per).reshape(len(mb), n_pat, n_lab) + log_prior[None, None, :]
-                top = logj.max(axis=2, keepdims=True)
-                e = np.exp(logj - top)
+            masks, out = pdf["mask"].tolist(), []
+            # Masks that follow each other leave out mostly the same predictors.
+            shared = _collapse(levels, counts, chosen_by(int(np.bitwise_or.reduce(masks))))
+            for m in masks:
+                chosen = chosen_by(m)
+                own, n = _collapse(*shared, chosen)
+                logj = log_prior + sum(log_cond[i][own[i]] for i in chosen)
+                e = np.exp(logj - logj.max(axis=1, keepdims=True))
                 e[logj < -1e5] = 0.0
-                post = np.round(e / e.sum(axis=2, keepdims=True), 12)
-                pred = post.argmax(axis=2)
-                for b, m in enumerate(mb):
-                    pb = post[b]
-                    acc = float((weights * (pred[b] == yi)).sum() / total_w)
-                    aucs = [auc_of(pb[:, c], yi == c) for c in range(n_lab)]
-                    aucs = [a for a in aucs if not np.isnan(a)]
-                    p_true = pb[np.arange(n_pat), yi]
-                    rase = float(np.sqrt((weights * (1 - p_true) ** 2).sum() / total_w))
-                    conf = np.bincount(yi * n_lab + pred[b], weights=weights, minlength=n_lab * n_lab)
-                    chosen = sorted(names[i] for i in range(n_pred) if (m >> i) & 1)
-                    out.append((int(m), len(chosen), chosen, acc, float(np.mean(aucs)) if aucs else None,
-                                rase, [int(v) for v in conf]))
+                post = np.round(e / e.sum(axis=1, keepdims=True), 12)
+                pred = post.argmax(axis=1)
+                conf = np.stack([np.bincount(pred, c, len(log_prior)) for c in n.T])
+                aucs = [_auc(p, c, n.sum(axis=1) - c) for p, c in zip(post.T, n.T)]
+                aucs = [a for a in aucs if not np.isnan(a)]
+                rase = float(np.sqrt((n * (1 - post) ** 2).sum() / total))
+                out.append((m, len(chosen), sorted(names[i] for i in chosen), float(np.trace(conf) / total),
+                            float(np.mean(aucs)) if aucs else None, rase, conf.astype(int).ravel().tolist()))
             yield pd.DataFrame(out, columns=["mask", "size", "predictors", "accuracy", "auc", "rase", "confusion"])
 
     return run
@@ -191,8 +192,9 @@ def subset_search(rows: DataFrame, predictors=PREDICTORS, partitions: int | None
 
     Rows are collapsed to distinct (predictors, label) patterns with counts --
     bounded by the binning, checked against ``MAX_PATTERNS`` -- and shipped
-    once to the tasks as a broadcast; the 2^p - 1 masks are spread over tasks
-    and each task scores its masks against all patterns with NumPy.  The
+    once to the tasks as a broadcast; the 2^p - 1 masks are spread over tasks.
+    For each mask, patterns that agree in its predictors are counted together
+    and scored once, so a task holds little besides the patterns.  The
     conditionals of a subset model equal those of the full model, so one
     count table serves every mask.
     """
@@ -224,7 +226,10 @@ def subset_search(rows: DataFrame, predictors=PREDICTORS, partitions: int | None
             lc = np.where(cond > 0, np.log(cond), -1e6)
         levels_idx.append(idx)
         log_cond.append(lc)
-    fn = _search_fn(np.stack(levels_idx), w, y, log_cond, np.log(prior), preds)
+    counts = np.zeros((len(pat), len(labels)))
+    counts[np.arange(len(pat)), y] = w
+    every = _collapse(np.stack(levels_idx).astype(np.int32), counts, list(range(len(preds))))
+    fn = _search_fn(*every, log_cond, np.log(prior), preds)
     n_masks = (1 << len(preds)) - 1
     parts = partitions or max(1, spark.sparkContext.defaultParallelism * 4)
     masks = spark.range(1, n_masks + 1, numPartitions=parts).select(F.col("id").cast("int").alias("mask"))

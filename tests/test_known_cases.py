@@ -182,3 +182,14 @@ def test_logit_interaction_recovers_cell_log_odds(spark):
     assert np.array_equal(X[:, 3], X[:, 1] * X[:, 2])
     got = pats.select(term_expr(design.terms[3]).alias("x")).toPandas()["x"].to_numpy()
     assert np.array_equal(got, X[:, 3])
+
+
+def test_patterns_that_agree_in_the_chosen_predictors_are_scored_once():
+    rng = np.random.default_rng(8)
+    levels, counts = rng.integers(0, 4, (5, 900)), rng.integers(1, 9, (900, 3)).astype(float)
+    for chosen in ([1], [0, 3], [0, 1, 2, 3, 4]):
+        own, n = heart._collapse(levels, counts, chosen)
+        want = pd.DataFrame(counts).groupby([levels[i] for i in chosen]).sum()
+        found = {tuple(k): tuple(v) for k, v in zip(own[chosen].T.tolist(), n.tolist())}
+        assert len(n) == len(want)
+        assert found == {k if isinstance(k, tuple) else (k,): tuple(v) for k, v in zip(want.index, want.to_numpy().tolist())}
