@@ -36,14 +36,15 @@ def scorecard(scored: DataFrame, keys: list[str]) -> DataFrame:
     probability.
 
     ``scored`` has keys, actual, predicted (null is wrong) and p, a map from label to
-    probability; a label that is missing there, or null, has probability 0.
+    probability; a label that is missing there, or null, has probability 0. With a column
+    rows, each row stands for that many equal ones.
     """
     chance = lambda label: F.coalesce(F.try_element_at("p", label), F.lit(0.0))
     right = F.coalesce(F.col("actual") == F.col("predicted"), F.lit(False)).cast("double")
     short = F.pow(1 - chance(F.col("actual")), F.lit(2.0))
     # Rows with equal predictor values are equal here, so they are counted once and
     # stand for each other from then on.
-    equal = scored.groupBy(*keys, "actual", "predicted", F.map_entries("p").alias("p")).agg(F.count("*").alias("rows"))
+    equal = scored.groupBy(*keys, "actual", "predicted", F.map_entries("p").alias("p")).agg((F.sum("rows") if "rows" in scored.columns else F.count("*")).alias("rows"))
     scored = cut_lineage(equal.withColumn("p", F.map_from_entries("p")))
     # Each label's rows are summed first, so few values are left for each key.
     labels = scored.groupBy(*keys, "actual").agg(F.sum("rows").alias("n"), F.sum(right * F.col("rows")).alias("right"), F.sum(short * F.col("rows")).alias("short"))

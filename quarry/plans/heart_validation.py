@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import unpivot_columns
@@ -52,19 +54,16 @@ class FoldCounts:
         total = n_c + alpha * len(self.levels[predictor])
         return (n_cv + alpha) / total if total else 0.0
 
-    def joint(self, predictors: list[str], alpha: float) -> Column:
-        """Per label of ``LABELS``, prior times conditionals of a row under the model
-        without its own fold. The numbers are one constant: by fold, label, predictor
-        and level (levels are small whole numbers)."""
-        def conds(fold: int, label: int) -> list[list[float]]:
-            return [[self.cond(fold, p, v, label, alpha) if v in self.levels[p] else 0.0 for v in range(max(self.levels[p], default=-1) + 1)] for p in predictors]
+    def model(self, predictors: list[str], alpha: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Priors by (fold, label) and, per predictor, conditionals by (fold, level,
+        label), of the models without that fold; labels are those of ``LABELS``."""
+        labels = [c if c in self.seen else None for c in LABELS]
+        priors = [[self.prior(f, c) if c else 0.0 for c in labels] for f in range(FOLDS)]
+        conds = [[[[self.cond(f, p, v, c, alpha) if c else 0.0 for c in labels] for v in self.levels[p]] for f in range(FOLDS)] for p in predictors]
+        return np.array(priors), [np.array(c) for c in conds]
 
-        models = [[{"prior": self.prior(f, c), "conds": conds(f, c)} if c in self.seen else {"prior": 0.0, "conds": []} for c in LABELS] for f in range(FOLDS)]
-        constant = F.from_json(F.lit(json.dumps(models)), "array<array<struct<prior:double,conds:array<array<double>>>>>")
-        levels = F.array(*predictors)
-        factors = lambda m: F.zip_with(m["conds"], levels, lambda cond, level: F.get(cond, level))
-        product = lambda m: F.aggregate(factors(m), m["prior"], lambda a, x: a * F.coalesce(x, F.lit(0.0)))
-        return F.transform(F.get(constant, F.col("fold")), product)
+
+_POSTERIORS = ", ".join(["candidate string, smoothing string, alpha double, patient_id long, label int", *(f"p{c} double" for c in LABELS), "predicted int"])
 
 
 def held_out_posteriors(rows: DataFrame, candidates: dict[str, list[str]]) -> DataFrame:
@@ -73,29 +72,38 @@ def held_out_posteriors(rows: DataFrame, candidates: dict[str, list[str]]) -> Da
     complete. Posteriors are all 0, and predicted null, if no label is possible."""
     rows = rows.withColumn("fold", F.pmod("patient_id", F.lit(FOLDS)).cast("int"))
     counts = FoldCounts(rows)
-    scores = []
-    for name, predictors in candidates.items():
-        for smoothing, alpha in (("none", 0.0), ("auto", counts.alpha())):
-            scores.append(F.struct(F.lit(name).alias("candidate"), F.lit(smoothing).alias("smoothing"), F.lit(alpha).alias("alpha"), counts.joint(predictors, alpha).alias("joint")))
-    long = rows.select("patient_id", "label", F.inline(F.array(*scores)))
-    total = F.aggregate("joint", F.lit(0.0), lambda a, x: a + x)
-    long = long.withColumn("total", total)
-    posterior = lambda i: F.when(F.col("total") > 0, F.round(F.get("joint", F.lit(i)) / F.col("total"), DIGITS)).otherwise(0.0)
-    long = long.select("candidate", "smoothing", "alpha", "patient_id", "label", *(posterior(i).alias(f"p{c}") for i, c in enumerate(LABELS)))
-    chances = F.array(*(f"p{c}" for c in LABELS))
-    best = F.array_position(chances, F.array_max(chances)).cast("int")  # labels count from 1
-    return long.withColumn("predicted", F.when(F.array_max(chances) > 0, best))
+    levels, names = counts.levels, [c.split()[0] for c in _POSTERIORS.split(", ")]
+    models = [(name, smoothing, alpha, predictors, *counts.model(predictors, alpha))
+              for name, predictors in candidates.items() for smoothing, alpha in (("none", 0.0), ("auto", counts.alpha()))]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, fold = batch.num_rows, batch.column("fold").to_numpy()
+            place = {p: np.searchsorted(levels[p], batch.column(p).to_numpy()) for p in PREDICTORS} if n else {}
+            for name, smoothing, alpha, predictors, priors, conds in models if n else ():
+                joint = priors[fold]
+                for p, cond in zip(predictors, conds):
+                    joint = joint * cond[fold, place[p]]
+                total = sum(joint.T)[:, None]
+                chances = np.round(np.divide(joint, total, out=np.zeros_like(joint), where=total > 0), DIGITS)
+                predicted = pa.array(chances.argmax(axis=1) + LABELS[0], pa.int32(), mask=chances.max(axis=1) <= 0)
+                same = [pa.array([x] * n) for x in (name, smoothing, alpha)]
+                yield pa.RecordBatch.from_arrays([*same, batch.column("patient_id"), batch.column("label"), *map(pa.array, chances.T.copy()), predicted], names=names)
+
+    return rows.select(F.col("patient_id").cast("long"), "label", "fold", *PREDICTORS).mapInArrow(score, _POSTERIORS)
 
 
 def cross_validate(rows: DataFrame, candidates: dict[str, list[str]], path: str) -> DataFrame:
     """Accuracy, AUC and RASE of each candidate and smoothing over the held-out
     posteriors of all patients, which are written to ``path``."""
     held_out_posteriors(rows, candidates).write.mode("overwrite").parquet(path)
-    scored = rows.sparkSession.read.parquet(path)
     keys = ["candidate", "smoothing", "alpha"]
+    chances = [f"p{c}" for c in LABELS]
+    # Patients who are alike have equal posteriors, so few different rows are left.
+    scored = rows.sparkSession.read.parquet(path).groupBy(*keys, "label", "predicted", *chances).agg(F.count("*").alias("rows")).cache()
     p = F.create_map(*(x for c in LABELS for x in (F.lit(c), F.col(f"p{c}"))))
-    card = scorecard(scored.select(*keys, F.col("label").alias("actual"), "predicted", p.alias("p")), keys)
-    missed = scored.groupBy(*keys).agg(F.count_if(F.col("predicted").isNull()).alias("n_unpredicted"))
+    card = scorecard(scored.select(*keys, F.col("label").alias("actual"), "predicted", p.alias("p"), "rows"), keys)
+    missed = scored.groupBy(*keys).agg(F.sum(F.when(F.col("predicted").isNull(), F.col("rows")).otherwise(0)).alias("n_unpredicted"))
     return card.join(missed, keys)
 
 

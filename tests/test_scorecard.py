@@ -44,3 +44,10 @@ def test_equal_rows_are_counted_before_they_are_compared(spark, monkeypatch):
     row = scorecard(scored, ["model"]).first()
     assert (row.n, row.labels, row.accuracy, row.auc) == (400, 2, 0.75, 0.5)
     assert seen == [4]  # two kinds of rows, each against two labels
+
+
+def test_counted_rows_stand_for_equal_ones(spark):
+    each = spark.createDataFrame([("a", 1, 1, {1: 0.9, 2: 0.1}, 3), ("a", 2, 1, {1: 0.6, 2: 0.4}, 2), ("a", 2, 2, {1: 0.2, 2: 0.8}, 5)],
+                                 "model string, actual int, predicted int, p map<int,double>, rows long")
+    repeated = each.withColumn("one", F.explode(F.sequence(F.lit(1), "rows"))).drop("one", "rows")
+    assert scorecard(each, ["model"]).first() == scorecard(repeated, ["model"]).first()
