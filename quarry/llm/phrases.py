op12_phrase_collocation: count only the single words that phrases need

Symptom: Counting phrases got dearer with each added GB, and workers could run out of memory.
Evidence: The exchange of exact counts grew from 30 MB on 0.10 GB to 400 MB on 0.51 GB; about a quarter of its rows were words that stand in no frequent pair. Looking up every word in a large Python dictionary took most of the Python time.
Fix: Exact counts now leave out single words that are in no frequent pair, since no score uses them. Arrow's dictionary encoding numbers the words of a batch, so each distinct word is hashed once and no cache of a million words is held.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 790 -> 583 s, shuffle 1.70 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.81 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 304 -> 306 MB; at 6 GB of input CPU 7456 -> 5476 s, shuffle 22.00 -> 22.04 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.11 GB, longest task 94 -> 54 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 0.6 GB of input CPU 343 -> 365 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -10,16 +10,18 @@ though much of it repeats and most phrases are rare. So it is done in steps:
   chunks are kept once, with their number.
 * Phrases are counted in the distinct chunks, weighted by that number. Filters of
   fixed size (see ``count_filter``) first tell which phrases can be frequent at
-  all, shorter ones before longer ones; only these are counted exactly.
+  all, shorter ones before longer ones; only these are counted exactly. Of single
+  words only those of frequent pairs are, as no other word is part of a phrase.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,26 +82,37 @@ def distinct_chunks(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _hashes_of(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class _Words:
     """The words of many chunks side by side, with a break after each chunk."""
 
-    def __init__(self, rows: pa.Table, hashes: dict[bytes, int]):
+    def __init__(self, rows: pa.Table):
         texts = rows.column("chunk").to_pylist()
-        self.words = (b" " + BREAK + b" ").join(texts).split(b" ")
-        h = np.fromiter(map(hashes.__getitem__, self.words), np.uint64, len(self.words))
-        self.open = h != np.uint64(hashes[BREAK])
+        joined = pa.array([(b" " + BREAK + b" ").join(texts)], pa.binary())
+        words = pc.split_pattern(joined, " ").flatten().dictionary_encode()
+        #: The distinct words, and which of them stands at each place.
+        self.distinct, self.word = words.dictionary, words.indices.to_numpy().astype(np.int64)
+        h = _hashes_of(self.distinct.to_numpy(zero_copy_only=False))[self.word]
+        self.open = h != _hashes_of([BREAK])
         sizes = np.array([t.count(b" ") + 2 for t in texts])
         starts, total = np.cumsum(sizes) - sizes, int(sizes.sum())
         within = np.arange(total) - np.repeat(starts, sizes)
         times = np.where(within < np.repeat(rows.column("own").to_numpy(), sizes), np.repeat(rows.column("n").to_numpy(), sizes), 0)
         self.times = times[:-1]
-        self.langs = rows.column("lang").to_pylist()
-        names = {x: i for i, x in enumerate(dict.fromkeys(self.langs))}
-        self.names = list(names)
-        self.lang = np.repeat(np.array([names[x] for x in self.langs]), sizes)[:-1]
-        self.first = mix(h + np.array([hashes[x.encode()] for x in names], np.uint64)[self.lang])
+        langs = rows.column("lang").to_pylist()
+        names = {x: i for i, x in enumerate(dict.fromkeys(langs))}
+        self.names = pa.array(list(names), pa.string())
+        self.lang = np.repeat(np.array([names[x] for x in langs]), sizes)[:-1]
+        self.first = mix(h + _hashes_of([x.encode() for x in names])[self.lang])
         self.h = h
 
+    def phrases(self, at: np.ndarray, size: int) -> pa.Array:
+        """The ``size`` words from each place on."""
+        return pc.binary_join_element_wise(*(self.distinct.take(pa.array(self.word[at + i])) for i in range(size)), pa.scalar(b" ", self.distinct.type))
+
     def frequent(self, seen: dict[int, CountFilter], most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(size, places, hashes) of the phrases of up to ``most`` words that pass
         the filters in ``seen``, by size, as all their parts do."""
@@ -133,9 +146,9 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
-    """(lang, size, phrase, f): phrases of up to ``LONGEST`` words that occur
-    ``least`` times or more. The phrase of no words stands at every word."""
-    context, hashes, seen = chunks.sparkSession.sparkContext, _Hashes(), {}
+    """(lang, size, phrase, f): phrases of 2 to ``LONGEST`` words that occur ``least``
+    times or more, and the words in them. The phrase of no words stands at every word."""
+    context, seen = chunks.sparkSession.sparkContext, {}
     limit = min(least, 255)
 
     for sizes in ((1, 2), (3, 4)):
@@ -143,41 +156,42 @@ def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch], sizes: tuple = sizes, known: dict = dict(seen)) -> Iterator[pa.RecordBatch]:
             filters = {k: v.value for k, v in known.items()}
             for rows in _together(batches):
-                words = _Words(rows, hashes)
+                words = _Words(rows)
                 for size, at, h in words.frequent(filters, sizes[-1]):
+                    own = words.times[at] > 0
+                    at, h = at[own], h[own]
                     if size in sizes:
-                        own = words.times[at] > 0
-                        yield occurrences(h[own], words.times[at[own]], most=limit)
+                        yield occurrences(h, words.times[at], most=limit)
+                    elif size == 2:  # both words of each pair that can be frequent
+                        yield occurrences(words.first[np.append(at, at + 1)], np.tile(words.times[at], 2), most=limit)
 
         found = context.broadcast(count_filter(chunks, send, limit))
         seen |= {size: found for size in sizes}
+    seen[1] = found
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = {k: v.value for k, v in seen.items()}
         for rows in _together(batches):
-            words = _Words(rows, hashes)
+            words = _Words(rows)
             total = np.bincount(words.lang[words.open], words.times[words.open].astype(float), len(words.names))
-            yield _counted(words.names, 0, [b""] * len(words.names), total.astype(np.int64))
-            ids: defaultdict = defaultdict(lambda: len(ids))
-            word = np.fromiter(map(ids.__getitem__, words.words), np.int64, len(words.words))
+            yield _counted(words.names, 0, pa.array([b""] * len(words.names), pa.binary()), total.astype(np.int64))
             code = words.lang
             for size, at, _ in words.frequent(filters, LONGEST):
                 # Phrases are numbered exactly: by the number of all but the last word, and that word.
-                _, first, number = np.unique(code[at] * len(ids) + word[at + size - 1], return_index=True, return_inverse=True)
-                code = np.zeros(len(words.words), np.int64)
+                _, first, number = np.unique(code[at] * len(words.distinct) + words.word[at + size - 1], return_index=True, return_inverse=True)
+                code = np.zeros(len(words.word), np.int64)
                 code[at] = number
                 n = np.zeros(len(first), np.int64)
                 np.add.at(n, number, words.times[at])
                 first = at[first[n > 0]]
-                yield _counted([words.names[x] for x in words.lang[first]], size, [b" ".join(words.words[a : a + size]) for a in first], n[n > 0])
+                yield _counted(words.names.take(pa.array(words.lang[first])), size, words.phrases(first, size), n[n > 0])
 
     found = chunks.mapInArrow(count, "lang string, size int, phrase binary, f bigint")
     return found.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
 
 
-def _counted(langs: list[str], size: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(langs, pa.string()), pa.array([size] * len(langs), pa.int32()), pa.array(phrases, pa.binary()), pa.array(n, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "f"])
+def _counted(langs: pa.Array, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)], names=["lang", "size", "phrase", "f"])
 
 
 def _part(phrase: str, first: Column | int, size: Column | int) -> Column:

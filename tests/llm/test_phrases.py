@@ -64,3 +64,10 @@ def test_chunks_own_every_word_once():
     # Equal passages are cut alike, whatever stands around them.
     other = {c for c, _ in phrases.chunks(b"before it " + b" ".join(words) + b" after it", hashes)}
     assert len({c for c, _ in parts} - other) <= 2
+
+
+def test_words_outside_frequent_phrases_are_not_counted(spark):
+    texts = ["new york", "new york", "new york is big", "alone", "alone", "alone. york", None, ""]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    found = phrases.phrase_counts(phrases.distinct_chunks(docs), 3)
+    assert sorted(tuple(r) for r in found.collect()) == [("en", 0, "", 12), ("en", 1, "new", 3), ("en", 1, "york", 4), ("en", 2, "new york", 3)]
