heart_nb_predict: compute each joint probability once a row

Symptom: Scoring patients took nearly all of the query's CPU time.
Evidence: Every posterior, their total and the predicted label repeated the products of all conditionals, so one projection held them many times over; that stage took 33 of the query's task seconds on 350,000 patients.
Fix: The products are now columns of their own, computed in a step before the posteriors, and conditionals are chosen by plain comparisons instead of map lookups.
Effect: at 1 GB of input CPU 613 -> 263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2930 -> 443 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.25 GB, longest task 189 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 603 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -49,6 +49,32 @@ def categorical_nb_fit(df: DataFrame, predictors: Sequence[str], label: str, alp
     )
 
 
+def categorical_nb_joint(df: DataFrame, model_rows: list, predictors: Sequence[str], label: str = "label") -> DataFrame:
+    """``df`` with a column ``_joint_<label>`` per label of the model: prior times the
+    product of conditionals, 0 for a level that the model doesn't know.
+
+    Posteriors use each of these several times; as columns they are computed once a row.
+    """
+    return df.select("*", *(joint.alias(f"_joint_{c}") for c, joint in _joint(model_rows, predictors, label).items()))
+
+
+def _joint(model_rows: list, predictors: Sequence[str], label: str) -> dict[int, Column]:
+    prior = {r[label]: r["prior"] for r in model_rows}
+    cond: dict = {}
+    for r in model_rows:
+        cond.setdefault((r["predictor"], r[label]), {})[r["level"]] = r["cond"]
+    joint = {}
+    for c in sorted(prior):
+        term = F.lit(float(prior[c]))
+        for p in predictors:
+            chosen = F
+            for level, v in sorted(cond.get((p, c), {}).items()):
+                chosen = chosen.when(F.col(p) == level, F.lit(float(v)))
+            term = term * (F.lit(0.0) if chosen is F else chosen.otherwise(F.lit(0.0)))
+        joint[c] = term
+    return joint
+
+
 def categorical_nb_posteriors(df: DataFrame, model_rows: list, predictors: Sequence[str],
                               label: str = "label") -> tuple[list, Column, list[Column]]:
     """Posterior columns per label (normalised prior x product of conditionals)
@@ -56,29 +82,20 @@ def categorical_nb_posteriors(df: DataFrame, model_rows: list, predictors: Seque
     the model was fitted on no rows).
 
     The model rows are collected (levels x labels x predictors numbers) and
-    become literal maps, so scoring is a projection with no join.
+    become constants of the plan, so scoring is a projection with no join. It is
+    cheaper if ``df`` comes from ``categorical_nb_joint`` with the same model.
     """
-    labels = sorted({r[label] for r in model_rows})
-    prior = {r[label]: r["prior"] for r in model_rows}
+    joint = _joint(model_rows, predictors, label)
+    labels = list(joint)
     if not labels:
         return [], F.lit(None).cast("int"), []
-    cond: dict = {}
-    for r in model_rows:
-        cond.setdefault((r["predictor"], r[label]), {})[r["level"]] = r["cond"]
-    joint = []
-    for c in labels:
-        term = F.lit(float(prior[c]))
-        for p in predictors:
-            m = cond.get((p, c), {})
-            lookup = F.create_map(*[x for lv, v in sorted(m.items()) for x in (F.lit(lv), F.lit(float(v)))]) \
-                if m else F.create_map().cast("map<int,double>")
-            term = term * F.coalesce(lookup[F.col(p)], F.lit(0.0))
-        joint.append(term)
-    total = joint[0]
-    for j in joint[1:]:
-        total = total + j
-    post = [F.when(total > 0, j / total) for j in joint]
-    best = F.array_max(F.array(*[F.struct(j.alias("p"), F.lit(-c).alias("neg")) for c, j in zip(labels, joint)]))
+    if {f"_joint_{c}" for c in labels} <= set(df.columns):
+        joint = {c: F.col(f"_joint_{c}") for c in labels}
+    total = joint[labels[0]]
+    for c in labels[1:]:
+        total = total + joint[c]
+    post = [F.when(total > 0, joint[c] / total) for c in labels]
+    best = F.array_max(F.array(*[F.struct(joint[c].alias("p"), F.lit(-c).alias("neg")) for c in labels]))
     predicted = F.when(total > 0, -best["neg"])
     return labels, predicted, post
 

@@ -96,6 +96,7 @@ def heart_nb_fit(spark: SparkSession, data_dir: str, alpha: float = 0.0) -> Data
 
 
 def predict(rows: DataFrame, model_rows: list, predictors=PREDICTORS) -> DataFrame:
+    rows = bayes.categorical_nb_joint(rows, model_rows, predictors, "label")
     labels, predicted, post = bayes.categorical_nb_posteriors(rows, model_rows, predictors, "label")
     cols = {c: p for c, p in zip(labels, post)}
     return rows.select("patient_id", "label", *[(cols.get(c, F.lit(None).cast("double"))).alias(f"p{c}")

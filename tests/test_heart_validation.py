@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import bayes
 from quarry.plans import heart
@@ -58,3 +59,19 @@ def test_no_complete_patient(rows, tmp_path):
     best = heart.best_subsets(search, labels).collect()
     assert [(r.metric, r.label, r.mask, r.support) for r in best] == [(m, c, None, 0) for m in ("accuracy", "auc", "rase") for c in heart.LABELS]
     assert heart.predict(none, []).count() == 0
+
+
+def test_each_joint_probability_is_computed_once(rows):
+    model = bayes.categorical_nb_fit(rows, heart.PREDICTORS, "label", 0.0).collect()
+    labels, predicted, post = bayes.categorical_nb_posteriors(rows, model, heart.PREDICTORS)
+    plain = rows.select("patient_id", "label", *(p.alias(f"p{c}") for c, p in zip(labels, post)), predicted.alias("predicted"))
+    found = heart.predict(rows, model)
+    assert sorted(tuple(r) for r in found.select(plain.columns).collect()) == sorted(tuple(r) for r in plain.collect())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN (age") == len(labels)
+
+
+def test_unknown_levels_have_no_posteriors(rows):
+    model = bayes.categorical_nb_fit(rows, heart.PREDICTORS, "label", 0.0).collect()
+    for level in (None, 99):
+        scored = heart.predict(rows.withColumn("chf", F.lit(level).cast("int")), model).collect()
+        assert len(scored) == 150 and {tuple(r)[2:] for r in scored} == {(None,) * 5}
