op7_toxicity: restore each word once, with less work a letter

Symptom: Scoring texts for toxicity took most of the query's CPU time in Python.
Evidence: The scoring stage took 88 of about 115 task seconds on 0.10 GB. A profile showed the search for disguised letters and the hashing of word beginnings, repeated for each form of a word with other punctuation around it.
Fix: Words are looked up without the punctuation around them, so each is restored once. The search handles plain letters by themselves and reads the letter model as plain floats.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 810 -> 711 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7150 -> 4422 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 159 -> 109 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 377 -> 219 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,6 +11,7 @@ are taken as they are. A logistic regression then scores the restored words.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,30 +89,41 @@ def letter_model(counts: DataFrame) -> np.ndarray:
     return np.log(p).ravel()
 
 
-def restore(seen: str, model: np.ndarray, as_letters: bool = False) -> str:
+def restore(seen: str, model: Sequence[float], as_letters: bool = False) -> str:
     """The likeliest reading of lower-case ``seen``; words are parted by spaces.
     With ``as_letters`` every look-alike stands for a letter."""
     size = SYMBOLS ** (ORDER - 1)
     paths = {(0, ""): (0.0, None)}  # (context, last letter) -> log-probability, letters as a linked list
     for c in f"{seen} ":
         longer: dict = {}
-
-        def add(context: int, last: str, score: float, letters: tuple | None, longer: dict = longer) -> None:
-            if (context, last) not in longer or longer[context, last][0] < score:
-                longer[context, last] = score, letters
-
-        letter = "a" <= c <= "z"
+        if "a" <= c <= "z":
+            symbol = ord(c) - 96
+            for (context, last), (score, letters) in paths.items():
+                gram = context * SYMBOLS + symbol
+                state, total = (gram % size, c), score + model[gram]
+                if state not in longer or longer[state][0] < total:
+                    longer[state] = total, (letters, c)
+                if c == last:
+                    state, total = (context, last), score + REPEAT
+                    if state not in longer or longer[state][0] < total:
+                        longer[state] = total, letters
+            paths = longer
+            continue
+
+        found = []
+        itself = not (as_letters and c in LOOKALIKES)
         for (context, last), (score, letters) in paths.items():
-            readings = [(c, 0.0)] if letter else [(x, LOOKALIKE) for x in LOOKALIKES.get(c, "")]
-            for x, cost in readings:
+            for x in LOOKALIKES.get(c, ""):
                 gram = context * SYMBOLS + ord(x) - 96
-                add(gram % size, x, score + cost + model[gram], (letters, x))
-            if letter and c == last:
-                add(context, last, score + REPEAT, letters)
-            if not letter and not (as_letters and c in LOOKALIKES):
-                add(context, last, score + SEPARATOR, letters) if last and c.isascii() else None
+                found.append(((gram % size, x), score + LOOKALIKE + model[gram], (letters, x)))
+            if itself:
+                if last and c.isascii():
+                    found.append(((context, last), score + SEPARATOR, letters))
                 gram = context * SYMBOLS
-                add(gram % size, "", score + DIGIT * c.isdigit() + model[gram], (letters, c if c.isalnum() else " "))
+                found.append(((gram % size, ""), score + DIGIT * c.isdigit() + model[gram], (letters, c if c.isalnum() else " ")))
+        for state, total, path in found:
+            if state not in longer or longer[state][0] < total:
+                longer[state] = total, path
         paths = longer
     letters, out = max(paths.values(), key=lambda x: x[0])[1], []
     while letters:
@@ -121,32 +133,31 @@ def restore(seen: str, model: np.ndarray, as_letters: bool = False) -> str:
 
 
 class RestoredWords(dict):
-    """Features of each word as seen: its restored words and how they begin.
-    Starts anew at ``limit`` words, so its memory is bounded."""
+    """Features of each word as seen, without the punctuation around it: its restored
+    words and how they begin. Starts anew at ``limit`` words, so its memory is bounded."""
 
     def __init__(self, model: np.ndarray, weights: dict[int, float] | None = None, limit: int = 500_000):
         super().__init__()
-        self.model, self.weights, self.limit = model, weights, limit
+        # A view gives plain floats, which are faster one by one than those of an array.
+        self.model, self.weights, self.limit = memoryview(model), weights, limit
 
-    def __missing__(self, seen: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= self.limit:
             self.clear()
-        word = seen.strip(_EDGES)
         readings = [word.strip("!$+|@")]
         if _DISGUISED.search(word):
             readings += restore(word, self.model).split()
             if not LOOKALIKES.keys().isdisjoint(word):  # at a word's end they are likelier passed over
                 readings += restore(word, self.model, as_letters=True).split()
-        ids = {xxhash.xxh3_64_intdigest(x) >> 1 for r in readings if r for x in (r, *(f"{r[:k]}-" for k in STEMS if k < len(r)))}
-        value = self[seen] = tuple(ids if self.weights is None else ids & self.weights.keys())
+        features = [x for r in {*readings} if r for x in (r, *[f"{r[:k]}-" for k in STEMS if k < len(r)])]
+        ids = {x >> 1 for x in map(xxhash.xxh3_64_intdigest, features)}
+        value = self[word] = tuple(ids if self.weights is None else [x for x in ids if x in self.weights])
         return value
 
     def of(self, text: str) -> set[int]:
         text = text.lower()
-        found = set()
-        for ids in map(self.__getitem__, {*text.split(), *_SPELT.findall(text)}):
-            found.update(ids)
-        return found
+        words = {seen.strip(_EDGES) for seen in {*text.split(), *_SPELT.findall(text)}}
+        return set().union(*map(self.__getitem__, words))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, target: str = "toxic", fold: tuple[int, int] = FOLD) -> DataFrame:

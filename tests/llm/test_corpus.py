@@ -327,6 +327,15 @@ def test_all_disguises_lead_to_the_word(spark):
             assert words.of(word) <= words.of(f"you {x}"), x
 
 
+def test_a_word_is_restored_once_whatever_punctuation_is_around_it(spark):
+    docs = spark.createDataFrame([("an idiot is an idiot and an ass is worthless " * 20,)], "text string")
+    words = toxicity.RestoredWords(toxicity.letter_model(toxicity.count_letters(docs)))
+    # Insults, made up for the test.
+    assert words.of("1d10t") == words.of('(1d10t) "1D10t," 1d10t...') >= words.of("idiot")
+    assert len(words) == 2
+    assert words.of("") == words.of(" \n") == words.of("... --") == set()
+
+
 @pytest.mark.parametrize("scores, target, marks", [(toxicity.toxicity_scores, "toxic", ("vile", "kind")), (quality_classifier.quality_scores, "quality", ("good prose.", "|%%% |"))])
 def test_held_out_rows_are_scored_right(spark, scores, target, marks):
     rng = np.random.default_rng(0)
